@@ -105,12 +105,20 @@ def parse_with_candidate(c: ColumnOrName, fmt: ColumnOrName) -> Column:
     names it).  The value must have exactly that format's fields and
     separators; impossible dates are NULL."""
     f = F.col(fmt) if isinstance(fmt, str) else fmt
-    return sqlfuncs.call("parse_with_candidate", as_text(c), f)
+    return sqlfuncs.call("parse_candidate", as_text(c), f)
 
 
 def parse_first_fit(c: ColumnOrName) -> Column:
     """Parse each value alone with the first candidate format that fits it."""
-    return sqlfuncs.call("parse_first_fit", as_text(c))
+    return sqlfuncs.call("parse_candidate", as_text(c), F.lit(None).cast("string"))
+
+
+def parse_inferred_value(c: ColumnOrName, fmt: ColumnOrName) -> Column:
+    """Parse with a file's inferred format, or, where the format is NULL
+    (the file's first value fit no candidate), by the value's own first
+    fitting candidate."""
+    f = F.col(fmt) if isinstance(fmt, str) else fmt
+    return sqlfuncs.call("parse_candidate", as_text(c), f)
 
 
 def to_isoformat(c: ColumnOrName) -> Column:

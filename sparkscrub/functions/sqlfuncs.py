@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from sparkscrub.functions.unicode import WHITESPACE_CHARS, WS, accent_tables, expand_class
+from sparkscrub.functions.unicode import WHITESPACE_CHARS, WS, accent_tables, java_char_class_body
 
 PREFIX = "sparkscrub_"
 
@@ -30,22 +30,36 @@ _NUMERIC = r"^[0-9]{1,2}([/-])[0-9]{1,2}\1[0-9]{4}(?: [0-9]{1,2}:[0-9]{2}(?::[0-
 def _definitions() -> list[tuple[str, str, str, str]]:
     """(name, parameters, return type, body) of every function, in dependency order."""
     frm, to, expand, _ = accent_tables()
-    others = {k: v for k, v in expand.items() if not (0xAC00 <= ord(k) <= 0xD7A3)}
-    other_map = "map(" + ", ".join(f"{sql_str(k)}, {sql_str(v)}" for k, v in others.items()) + ")"
 
-    def from_cp(n: str) -> str:
-        return f"decode(unhex(lpad(hex({n}), 4, '0')), 'UTF-16BE')"
-
-    s_idx = "(ascii(ch) - 44032)"
-    hangul = (
-        f"concat({from_cp(f'4352 + floor({s_idx} / 588)')}, "
-        f"{from_cp(f'4449 + floor(({s_idx} % 588) / 28)')}, "
-        f"CASE WHEN {s_idx} % 28 <> 0 THEN {from_cp(f'4519 + {s_idx} % 28')} ELSE '' END)"
-    )
-    expand_char = (
-        f"CASE WHEN ascii(ch) BETWEEN 44032 AND 55203 THEN {hangul} "
-        f"ELSE coalesce(try_element_at({other_map}, ch), ch) END"
+    # Characters whose decomposition leaves several base characters (Hangul
+    # syllables, a few Indic vowel signs, musical symbols; at most three).
+    # Three translates give, at every position, the 1st, 2nd and 3rd
+    # character of the result (a placeholder where there is none; other
+    # characters map to themselves); arrays_zip lines them up and one
+    # regexp_replace joins each triple back: an unchanged character collapses
+    # to itself, an expanded one to its two or three characters.  Every step
+    # compiles to plain code, and only rows holding such a character run it.
+    hard = sorted(expand)
+    if any(len(expand[h]) > 3 for h in hard):
+        raise AssertionError("a decomposition longer than three characters")
+    pad = "\ue000"
+    first = "".join(expand[h][0] for h in hard)
+    second = "".join(expand[h][1] for h in hard)
+    third = "".join(expand[h][2] if len(expand[h]) > 2 else pad for h in hard)
+    hard_chars = "".join(hard)
+
+    def split_chars(x: str) -> str:
+        return f"split({x}, '')"
+
+    zipped = (
+        f"arrays_zip({split_chars(f'translate(t, {sql_str(hard_chars)}, {sql_str(first)})')}, "
+        f"{split_chars(f'translate(t, {sql_str(hard_chars)}, {sql_str(second)})')}, "
+        f"{split_chars(f'translate(t, {sql_str(hard_chars)}, {sql_str(third)})')})"
     )
+    joined = f"array_join(CAST({zipped} AS ARRAY<STRING>), '')"
+    triple = r"(?s)\{(.), \1, \1\}|\{(.), (.), \x{E000}\}|\{(.), (.), (.)\}"
+    expand_body = f"regexp_replace({joined}, {sql_str(triple)}, '$1$2$3$4$5$6')"
+    hard_class = "[" + java_char_class_body([ord(h) for h in hard]) + "]"
 
     def ts(y: str, m: str, d: str, hh: str, mi: str, ss: str, fr: str | None) -> str:
         def num(x: str) -> str:
@@ -66,24 +80,23 @@ def _definitions() -> list[tuple[str, str, str, str]]:
     def opt(i: int) -> str:
         return f"CASE WHEN size(f) >= {i} THEN try_element_at(f, {i}) END"
 
-    # Timestamp from the numeric fields ``f`` of a value, read in field order
-    # ``o``: 0 = year-month-day, 1 = month/day/year, 2 = day/month/year.
-    fields_ts = (
-        f"CASE o WHEN 0 THEN {ts(at(1), at(2), at(3), opt(4), opt(5), opt(6), opt(7))} "
-        f"WHEN 1 THEN {ts(at(3), at(1), at(2), opt(4), opt(5), opt(6), None)} "
-        f"ELSE {ts(at(3), at(2), at(1), opt(4), opt(5), opt(6), None)} END"
-    )
-    # strftime name of value ``s`` (fields ``f``) read in field order ``o``.
-    skeleton = "translate(s, '0123456789', '')"
-    fields_fmt = (
-        "CASE o WHEN 0 THEN concat('%Y-%m-%d', "
-        f"CASE WHEN size(f) > 3 THEN concat(substring({skeleton}, 3, 1), '%H:%M') ELSE '' END, "
-        "CASE WHEN size(f) > 5 THEN ':%S' ELSE '' END, CASE WHEN size(f) > 6 THEN '.%f' ELSE '' END) "
-        "ELSE concat(CASE o WHEN 1 THEN '%m' ELSE '%d' END, "
-        f"substring({skeleton}, 1, 1), CASE o WHEN 1 THEN '%d' ELSE '%m' END, substring({skeleton}, 1, 1), '%Y', "
-        "CASE WHEN size(f) > 3 THEN ' %H:%M' ELSE '' END, CASE WHEN size(f) > 5 THEN ':%S' ELSE '' END) END"
-    )
+    # Timestamp from the numeric fields ``f`` of a value, read as
+    # year-month-day (0), month/day/year (1) or day/month/year (2).
+    ts_by_order = [
+        ts(at(1), at(2), at(3), opt(4), opt(5), opt(6), opt(7)),
+        ts(at(3), at(1), at(2), opt(4), opt(5), opt(6), None),
+        ts(at(3), at(2), at(1), opt(4), opt(5), opt(6), None),
+    ]
+    # strftime name of value ``s`` (fields ``f``, separators ``k``) in each reading.
+    time_part = "CASE WHEN size(f) > 3 THEN ' %H:%M' ELSE '' END, CASE WHEN size(f) > 5 THEN ':%S' ELSE '' END"
+    fmt_by_order = [
+        "concat('%Y-%m-%d', CASE WHEN size(f) > 3 THEN concat(substring(k, 3, 1), '%H:%M') ELSE '' END, "
+        "CASE WHEN size(f) > 5 THEN ':%S' ELSE '' END, CASE WHEN size(f) > 6 THEN '.%f' ELSE '' END)",
+        f"concat('%m', substring(k, 1, 1), '%d', substring(k, 1, 1), '%Y', {time_part})",
+        f"concat('%d', substring(k, 1, 1), '%m', substring(k, 1, 1), '%Y', {time_part})",
+    ]
     fields = "split(s, '[^0-9]+')"
+    skeleton = "translate(s, '0123456789', '')"
     iso = f"s RLIKE {sql_str(_ISO)}"
     num = f"s RLIKE {sql_str(_NUMERIC)}"
     p = PREFIX
@@ -94,42 +107,57 @@ def _definitions() -> list[tuple[str, str, str, str]]:
             "strip_accents",
             "s STRING",
             "STRING",
-            f"CASE WHEN s RLIKE {sql_str(r'[^\x{0}-\x{7F}]')} THEN regexp_replace("
-            f"{p}expand_multi(translate(s, {sql_str(frm)}, {sql_str(to)})), {sql_str(r'\p{Mn}+')}, '') "
-            "ELSE s END",
+            f"CASE WHEN s RLIKE {sql_str(r'[^\x{0}-\x{7F}]')} THEN "
+            f"{p}expand_multi(translate(s, {sql_str(frm)}, {sql_str(to)})) ELSE s END",
         ),
         (
             "expand_multi",
             "t STRING",
             "STRING",
-            f"CASE WHEN t RLIKE {sql_str(expand_class())} THEN array_join(transform("
-            f"regexp_extract_all(t, '(?s).', 0), ch -> {expand_char}), '') ELSE t END",
+            f"CASE WHEN t RLIKE {sql_str(hard_class)} THEN {expand_body} ELSE t END",
         ),
-        ("fields_ts", "f ARRAY<STRING>, o INT", "TIMESTAMP_NTZ", fields_ts),
-        ("fields_fmt", "s STRING, f ARRAY<STRING>, o INT", "STRING", fields_fmt),
+        ("ts0", "f ARRAY<STRING>", "TIMESTAMP_NTZ", ts_by_order[0]),
+        ("fmt0", "k STRING, f ARRAY<STRING>", "STRING", fmt_by_order[0]),
+        ("ts1", "f ARRAY<STRING>", "TIMESTAMP_NTZ", ts_by_order[1]),
+        ("fmt1", "k STRING, f ARRAY<STRING>", "STRING", fmt_by_order[1]),
+        ("ts2", "f ARRAY<STRING>", "TIMESTAMP_NTZ", ts_by_order[2]),
+        ("fmt2", "k STRING, f ARRAY<STRING>", "STRING", fmt_by_order[2]),
+        # The three readings of one value, each computed once: SQL function
+        # arguments are bound once, so the pieces are passed down as arguments.
         (
-            "candidate_format",
-            "s STRING",
+            "pick_format",
+            "iso BOOLEAN, num BOOLEAN, t0 TIMESTAMP_NTZ, t1 TIMESTAMP_NTZ, t2 TIMESTAMP_NTZ, "
+            "n0 STRING, n1 STRING, n2 STRING",
             "STRING",
-            f"CASE WHEN {iso} AND {p}fields_ts({fields}, 0) IS NOT NULL THEN {p}fields_fmt(s, {fields}, 0) "
-            f"WHEN {num} AND {p}fields_ts({fields}, 1) IS NOT NULL THEN {p}fields_fmt(s, {fields}, 1) "
-            f"WHEN {num} AND {p}fields_ts({fields}, 2) IS NOT NULL THEN {p}fields_fmt(s, {fields}, 2) END",
+            "CASE WHEN iso AND t0 IS NOT NULL THEN n0 WHEN num AND t1 IS NOT NULL THEN n1 "
+            "WHEN num AND t2 IS NOT NULL THEN n2 END",
         ),
         (
-            "parse_with_candidate",
-            "s STRING, fmt STRING",
+            "pick_time",
+            "iso BOOLEAN, num BOOLEAN, fmt STRING, t0 TIMESTAMP_NTZ, t1 TIMESTAMP_NTZ, t2 TIMESTAMP_NTZ, "
+            "n0 STRING, n1 STRING, n2 STRING",
             "TIMESTAMP_NTZ",
-            f"CASE WHEN {iso} AND {p}fields_fmt(s, {fields}, 0) = fmt THEN {p}fields_ts({fields}, 0) "
-            f"WHEN {num} AND {p}fields_fmt(s, {fields}, 1) = fmt THEN {p}fields_ts({fields}, 1) "
-            f"WHEN {num} AND {p}fields_fmt(s, {fields}, 2) = fmt THEN {p}fields_ts({fields}, 2) END",
+            "CASE WHEN fmt IS NULL THEN CASE WHEN iso THEN t0 WHEN num THEN coalesce(t1, t2) END "
+            "WHEN iso AND n0 = fmt THEN t0 WHEN num AND n1 = fmt THEN t1 WHEN num AND n2 = fmt THEN t2 END",
         ),
         (
-            "parse_first_fit",
-            "s STRING",
+            "readings_format",
+            "s STRING, f ARRAY<STRING>",
+            "STRING",
+            f"{p}pick_format({iso}, {num}, {p}ts0(f), {p}ts1(f), {p}ts2(f), "
+            f"{p}fmt0({skeleton}, f), {p}fmt1({skeleton}, f), {p}fmt2({skeleton}, f))",
+        ),
+        (
+            "readings_time",
+            "s STRING, f ARRAY<STRING>, fmt STRING",
             "TIMESTAMP_NTZ",
-            f"CASE WHEN {iso} THEN {p}fields_ts({fields}, 0) "
-            f"WHEN {num} THEN coalesce({p}fields_ts({fields}, 1), {p}fields_ts({fields}, 2)) END",
+            f"{p}pick_time({iso}, {num}, fmt, {p}ts0(f), {p}ts1(f), {p}ts2(f), "
+            f"{p}fmt0({skeleton}, f), {p}fmt1({skeleton}, f), {p}fmt2({skeleton}, f))",
         ),
+        ("candidate_format", "s STRING", "STRING", f"{p}readings_format(s, {fields})"),
+        # Parse under a candidate format; a NULL format means: each value by
+        # its own first fitting candidate.
+        ("parse_candidate", "s STRING, fmt STRING", "TIMESTAMP_NTZ", f"{p}readings_time(s, {fields}, fmt)"),
     ]
 
 
@@ -142,11 +170,15 @@ def ensure(spark: SparkSession | None = None) -> SparkSession:
     if spark is None:
         raise RuntimeError("no active Spark session")
     key = id(spark)
-    if key in _DONE and spark.catalog.functionExists(PREFIX + "parse_first_fit"):
+    if key in _DONE and spark.catalog.functionExists(PREFIX + "parse_candidate"):
         return spark
     defs = _definitions()
     # expand_multi is used by strip_accents, so define it first.
-    order = sorted(defs, key=lambda d: 0 if d[0] in ("expand_multi", "fields_ts", "fields_fmt") else 1)
+    early = (
+        "expand_multi", "ts0", "ts1", "ts2", "fmt0", "fmt1", "fmt2",
+        "pick_format", "pick_time", "readings_format", "readings_time",
+    )
+    order = sorted(defs, key=lambda d: early.index(d[0]) if d[0] in early else len(early))
     for name, params, returns, body in order:
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {PREFIX}{name}({params}) RETURNS {returns} RETURN {body}"

@@ -49,8 +49,8 @@ def strip_accents(c: ColumnOrName) -> Column:
     Pure ASCII text is returned as is.  Otherwise single-character results
     go through one ``translate``; the rare characters that decompose into
     several base characters (Hangul syllables, a few Indic vowel signs) take
-    a per-character path that only rows containing them pay for; then the
-    nonspacing marks (Java's category ``Mn``) are removed.  See
+    a path that only rows containing them pay for.  Nonspacing marks are
+    deleted by the same ``translate``.  See
     :mod:`sparkscrub.functions.sqlfuncs` for the expression.
     """
     return sqlfuncs.call("strip_accents", as_text(c))

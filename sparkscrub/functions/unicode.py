@@ -4,13 +4,14 @@ Spark has no Unicode normalisation function, so canonical decomposition
 followed by the removal of nonspacing marks is rebuilt from three pieces,
 all generated by rule at import time (never typed in by hand):
 
-* ``ACCENT_FROM``/``ACCENT_TO``: every character whose decomposition, once
-  its nonspacing marks are dropped, is a single other character (``é`` ->
-  ``e``), or nothing at all.  Used with ``translate``.
+* translate tables: every character whose decomposition, once its
+  nonspacing marks are dropped, is a single other character (``é`` ->
+  ``e``), and, to be deleted, every nonspacing mark (category Mn) and every
+  character that decomposes into marks only.  Used with ``translate``,
+  which costs one lookup per character.
 * ``EXPAND``: the few characters whose decomposition leaves several
   characters (Hangul syllables, some Indic vowel signs).  Used only on rows
   that contain one of them.
-* ``MN_CLASS``: a Java regex class of all nonspacing marks (category Mn).
 
 White space follows Python's ``str.isspace``: the Unicode white space
 characters plus U+001C-U+001F and U+0085.
@@ -67,7 +68,7 @@ def _strip_marks(s: str) -> str:
 
 @lru_cache(maxsize=1)
 def accent_tables() -> tuple[str, str, dict[str, str], str]:
-    """(translate-from, translate-to, multi-character expansions, Mn class)."""
+    """(translate-from, translate-to, multi-character expansions, Java class of the marks)."""
     singles_from, singles_to, deletions = [], [], []
     expand: dict[str, str] = {}
     mn: list[int] = []
@@ -78,6 +79,7 @@ def accent_tables() -> tuple[str, str, dict[str, str], str]:
         cat = unicodedata.category(ch)
         if cat == "Mn":
             mn.append(cp)
+            deletions.append(ch)
             continue
         if unicodedata.decomposition(ch) == "" and not (0xAC00 <= cp <= 0xD7A3):
             continue
@@ -100,14 +102,6 @@ def accent_tables() -> tuple[str, str, dict[str, str], str]:
     return frm, to, expand, "[" + java_char_class_body(mn) + "]"
 
 
-@lru_cache(maxsize=1)
-def expand_class() -> str:
-    """Java regex class of the characters in ``EXPAND`` other than Hangul."""
-    _, _, expand, _ = accent_tables()
-    others = [ord(c) for c in expand if not (0xAC00 <= ord(c) <= 0xD7A3)]
-    return "[" + "\\x{AC00}-\\x{D7A3}" + java_char_class_body(others) + "]"
-
-
 @lru_cache(maxsize=1)
 def decimal_digit_tables() -> tuple[str, str]:
     """Every Unicode decimal digit (category Nd) and its ASCII value, for ``translate``."""

@@ -171,10 +171,7 @@ def parse_inferred(
         if name in columns:
             fmt = F.col(f"__fmt_{name}")
             value = F.col(f"`{name}`")
-            parsed = F.when(fmt.isNull(), dates.parse_first_fit(value)).otherwise(
-                dates.parse_with_candidate(value, fmt)
-            )
-            out.append(parsed.alias(name))
+            out.append(dates.parse_inferred_value(value, fmt).alias(name))
         else:
             out.append(F.col(f"`{name}`"))
     if keep_formats:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparkscrub.functions import dates, text
 from sparkscrub.functions.encoding import reencode as reencode_bytes
 from sparkscrub.operators.mapping import TRANSFORMS, apply_transforms, register_transform
+from sparkscrub.operators.partitioning import spread
 from sparkscrub.plans.cleaning import nulls_from_tokens, prepare_ticket_rows
 from sparkscrub.plans.spec import SHIPPED_SPEC, validate_spec
 from sparkscrub.plans.tickets import ticket_rows
@@ -30,13 +31,13 @@ def _rows(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text normalized (white space, case, accents)."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = spread(read_table(spark, tables_dir, "documents"), "doc_id")
     return docs.select("doc_id", text.normalize_text(F.col("text")).alias("norm"))
 
 
 def normalize_text_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents normalized with each option switched off in turn."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = spread(read_table(spark, tables_dir, "documents"), "doc_id")
     t = F.col("text")
     return docs.select(
         "doc_id",
@@ -185,7 +186,7 @@ def reencode_to_latin1(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reencode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy note bytes decoded from their declared encoding."""
-    notes = read_table(spark, tables_dir, "legacy_notes")
+    notes = spread(read_table(spark, tables_dir, "legacy_notes"), "note_id")
     return notes.select("note_id", reencode_bytes(F.col("body"), F.col("encoding")).alias("text"))
 
 

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from sparkscrub.operators import quality as q
 from sparkscrub.plans.cleaning import CleanResult, clean_ticket_rows, nulls_from_tokens, output_columns
 from sparkscrub.plans.spec import SHIPPED_SPEC
+from sparkscrub.operators.partitioning import spread
 from sparkscrub.sources.tables import read_table
 
 ALLOWED_ESTADO = SHIPPED_SPEC["quality"]["allowed_values"]["estado"]
 
 
 def ticket_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ticket_rows")
+    """The raw ticket table, spread over all cores when it is small."""
+    return spread(read_table(spark, tables_dir, "ticket_rows"), "source_file", "line_no")
 
 
 def _clean(spark: SparkSession, tables_dir: str, **kw) -> CleanResult:

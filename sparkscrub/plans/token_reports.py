@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkscrub.operators import tokens as tk
+from sparkscrub.operators.partitioning import spread
 from sparkscrub.plans.spec import RAW_COLUMNS
 from sparkscrub.sources.tables import read_table
 
@@ -21,16 +22,13 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """Tokenising is the costly step; when the input has fewer partitions
-    than the cluster has cores (a file of one row group, say), spread its
-    rows round-robin first so every core takes part."""
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    """Tokenising is the costly step: spread small inputs over all cores."""
+    return spread(df, df.columns[0])
 
 
 def ticket_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw ticket cell as text (NULL as ``nan``), 12 per row."""
-    rows = read_table(spark, tables_dir, "ticket_rows")
+    rows = spread(read_table(spark, tables_dir, "ticket_rows"), "source_file", "line_no")
     return tk.flatten_cells(rows, ["source_file", "line_no"], RAW_COLUMNS)
 
 
@@ -40,7 +38,7 @@ def flatten_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cell_counts(spark: SparkSession, tables_dir: str, vocabs: list[str]) -> DataFrame:
-    return tk.count_by_vocabulary(_spread(ticket_cells(spark, tables_dir)), "text", vocabs)
+    return tk.count_by_vocabulary(ticket_cells(spark, tables_dir), "text", vocabs)
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
