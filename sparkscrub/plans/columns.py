@@ -264,3 +264,101 @@ def validate_cleaning_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+# ---- Reference SQL (DuckDB over the same tables, as views) ---------------
+# White space is Python's set, written out for DuckDB's RE2 engine; \p{Nd}
+# is any decimal digit.
+_WS = r"[\t\n\x{0b}\f\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_WS_CHARS = (
+    "chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32)"
+    " || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196)"
+    " || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233)"
+    " || chr(8239) || chr(8287) || chr(12288)"
+)
+
+STRIP_LEADING_ZEROS_SQL = """
+SELECT source_file, line_no,
+       CASE WHEN regexp_full_match(raw_id, '[0-9]+') THEN coalesce(nullif(ltrim(raw_id, '0'), ''), '0')
+            ELSE raw_id END AS id
+FROM ticket_rows
+"""
+
+TO_ISOFORMAT_SQL = """
+SELECT source_file, line_no,
+       strftime(ingested_at, '%Y-%m-%d %H:%M:%S') ||
+       CASE WHEN microsecond(ingested_at) % 1000000 <> 0
+            THEN '.' || lpad(CAST(microsecond(ingested_at) % 1000000 AS VARCHAR), 6, '0') ELSE '' END AS ingested
+FROM ticket_rows
+"""
+
+TRIM_SQL = f"""
+SELECT source_file, line_no, trim(raw_asunto, {_WS_CHARS}) AS asunto FROM ticket_rows
+"""
+
+REMOVE_PATTERN_KEEP_SPACING_SQL = f"""
+SELECT source_file, line_no,
+       regexp_replace(raw_mesa_de_ayuda, '(?i)nivel{_WS}*\\p{{Nd}}+', '', 'g') AS queue
+FROM ticket_rows
+"""
+
+REMOVE_PATTERN_SQL = f"""
+SELECT source_file, line_no,
+       trim(regexp_replace(regexp_replace(raw_mesa_de_ayuda, '(?i)nivel{_WS}*\\p{{Nd}}+', '', 'g'),
+                           '{_WS}+', ' ', 'g'), ' ') AS queue
+FROM ticket_rows
+"""
+
+REGEX_EXTRACT_SQL = f"""
+SELECT source_file, line_no,
+       CASE WHEN regexp_matches(raw_mesa_de_ayuda, '(?i)nivel{_WS}*(\\p{{Nd}}+)')
+            THEN regexp_extract(raw_mesa_de_ayuda, '(?i)nivel{_WS}*(\\p{{Nd}}+)', 1) END AS level_text
+FROM ticket_rows
+"""
+
+REGEX_EXTRACT_NAMED_GROUP_SQL = f"""
+SELECT source_file, line_no,
+       CASE WHEN regexp_matches(raw_mesa_de_ayuda, '(?i)(.+?){_WS}*nivel{_WS}*(\\p{{Nd}}+)')
+            THEN regexp_extract(raw_mesa_de_ayuda, '(?i)(.+?){_WS}*nivel{_WS}*(\\p{{Nd}}+)', 1) END AS mesa,
+       CASE WHEN regexp_matches(raw_mesa_de_ayuda, '(?i)(.+?){_WS}*nivel{_WS}*(\\p{{Nd}}+)')
+            THEN regexp_extract(raw_mesa_de_ayuda, '(?i)(.+?){_WS}*nivel{_WS}*(\\p{{Nd}}+)', 2) END AS lvl
+FROM ticket_rows
+"""
+
+SPLIT_BY_SQL = f"""
+WITH p AS (
+  SELECT source_file, line_no,
+         list_transform(string_split(raw_categoria, '>'), lambda x: trim(x, {_WS_CHARS})) AS parts
+  FROM ticket_rows)
+SELECT source_file, line_no, parts[1] AS level0, parts[2] AS level1, parts[3] AS level2, parts[-1] AS last FROM p
+"""
+
+SPLIT_BY_REST_SQL = f"""
+WITH p AS (
+  SELECT source_file, line_no,
+         list_transform(string_split(raw_categoria, '>'), lambda x: trim(x, {_WS_CHARS})) AS parts
+  FROM ticket_rows)
+SELECT source_file, line_no,
+       CASE WHEN len(parts) > 3 THEN array_to_string(parts[4:], ' > ') END AS rest3,
+       CASE WHEN len(parts) > 1 THEN array_to_string(parts[2:], '|') END AS rest1_pipe
+FROM p
+"""
+
+REENCODE_TO_LATIN1_SQL = """
+SELECT source_file, line_no, regexp_replace(raw_descripcion, '[^\\x{00}-\\x{ff}]', '', 'g') AS descripcion
+FROM ticket_rows
+"""
+
+_NUMBER_RE = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+CAST_TYPE_SQL = f"""
+WITH t AS (SELECT source_file, line_no, raw_id, trim(raw_id, {_WS_CHARS}) AS v FROM ticket_rows)
+SELECT source_file, line_no, raw_id AS as_string,
+       CASE WHEN regexp_full_match(v, '[+-]?[0-9]+') THEN TRY_CAST(v AS BIGINT)
+            WHEN regexp_full_match(v, '{_NUMBER_RE}')
+                 AND TRY_CAST(v AS DOUBLE) = floor(TRY_CAST(v AS DOUBLE))
+                 AND abs(TRY_CAST(v AS DOUBLE)) < 9.2e18
+            THEN CAST(TRY_CAST(v AS DOUBLE) AS BIGINT) END AS as_long,
+       CASE WHEN regexp_full_match(v, '{_NUMBER_RE}') THEN TRY_CAST(v AS DOUBLE) END AS as_double
+FROM t
+"""

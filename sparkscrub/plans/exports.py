@@ -216,3 +216,14 @@ def sink_workbook_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source_file",
         *[F.col(c).cast("bigint").alias(c) if c == "nivel" else F.col(c) for c in CLEAN_TARGETS],
     )
+
+
+# ---- Reference SQL (DuckDB over the same tables, as views) ---------------
+
+SCAN_MULTI_SOURCE_SQL = """
+SELECT file_path, file_name,
+       CASE WHEN suffix(file_name, '.csv') THEN 'csv' ELSE 'workbook' END AS reader
+FROM export_files
+WHERE regexp_full_match(file_path, '/datos/recepcion/(norte|sur|centro|bajío|occidente)/[^/]+')
+  AND (suffix(file_name, '.xlsx') OR suffix(file_name, '.xls') OR suffix(file_name, '.csv'))
+"""

@@ -253,3 +253,46 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("bad_creation_dates").cast("bigint"),
         F.col("missing_headers").cast("bigint"),
     )
+
+
+# ---- Reference SQL (DuckDB over the same tables, as views) ---------------
+# Statements of what some reports return, used by the tests as an
+# independent check of the Spark plans.
+
+DUPLICATE_COUNT_SQL = """
+SELECT source_file, count(*) AS rows,
+       count(*) - count(DISTINCT raw_id) - max(CASE WHEN raw_id IS NULL THEN 1 ELSE 0 END) AS duplicates
+FROM ticket_rows GROUP BY source_file
+"""
+
+DEDUP_KEEP_FIRST_SQL = """
+SELECT source_file, raw_id, min(line_no) AS line_no FROM ticket_rows GROUP BY source_file, raw_id
+"""
+
+DEDUP_MARK_SQL = """
+SELECT source_file, line_no, raw_id,
+       row_number() OVER (PARTITION BY source_file, raw_id ORDER BY line_no) > 1 AS duplicado
+FROM ticket_rows
+"""
+
+DEDUP_KEEP_LATEST_SQL = """
+SELECT ticket_ref, note_id, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticket_ref ORDER BY created_at DESC, note_id DESC) AS rn
+  FROM legacy_notes) WHERE rn = 1
+"""
+
+ID_COLLISIONS_SQL = """
+WITH t AS (
+  SELECT source_file,
+         CASE WHEN raw_id IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
+                              '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')
+              THEN NULL ELSE raw_id END AS raw_id
+  FROM ticket_rows),
+c AS (
+  SELECT source_file, raw_id,
+         CASE WHEN regexp_full_match(raw_id, '[0-9]+') THEN coalesce(nullif(ltrim(raw_id, '0'), ''), '0')
+              ELSE raw_id END AS id
+  FROM t WHERE raw_id IS NOT NULL)
+SELECT source_file, id, list_sort(list(DISTINCT raw_id)) AS raw_forms, count(*) AS rows
+FROM c GROUP BY source_file, id HAVING count(DISTINCT raw_id) >= 2
+"""

@@ -92,3 +92,16 @@ def null_tokens_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sparkscrub.plans.spec import RAW_COLUMNS
 
     return nulls_from_tokens(ticket_rows(spark, tables_dir)).select("source_file", "line_no", *RAW_COLUMNS)
+
+
+# ---- Reference SQL (DuckDB over the same tables, as views) ---------------
+
+NULL_TOKENS_TO_NULL_SQL = "SELECT source_file, line_no, " + ", ".join(
+    f"CASE WHEN {c} IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
+    f"'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE {c} END AS {c}"
+    for c in [
+        "raw_id", "raw_mesa_de_ayuda", "raw_prioridad", "raw_origen", "raw_estado", "raw_tipo",
+        "raw_fecha_de_creacion", "raw_fecha_de_cierre", "raw_fecha_de_solucion", "raw_asunto",
+        "raw_categoria", "raw_descripcion",
+    ]
+) + " FROM ticket_rows"

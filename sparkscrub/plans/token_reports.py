@@ -115,3 +115,14 @@ def token_cost_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return priced.select(
         "conv_id", "model", "turns", "tokens", tk.cost(F.col("tokens"), F.col("usd_per_1k_input")).alias("cost")
     )
+
+
+# ---- Reference SQL (DuckDB over the same tables, as views) ---------------
+
+FLATTEN_CELLS_SQL = """
+SELECT source_file, line_no, column_name, coalesce(text, 'nan') AS text
+FROM ticket_rows UNPIVOT INCLUDE NULLS (
+  text FOR column_name IN (raw_id, raw_mesa_de_ayuda, raw_prioridad, raw_origen, raw_estado, raw_tipo,
+                           raw_fecha_de_creacion, raw_fecha_de_cierre, raw_fecha_de_solucion, raw_asunto,
+                           raw_categoria, raw_descripcion))
+"""
