@@ -117,6 +117,39 @@ def token_cost_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def token_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-workbook token and cost report: one row per workbook in a
+    region folder, ``archivo`` (the file name), then ``tokens_<model>`` and
+    ``costo_<model>`` for every catalogue model in listing order.
+
+    Cells are every data cell of every sheet (absent cells count as the
+    text ``nan``); each cell is counted separately and cost is rounded once
+    per file and model.  Unreadable workbooks report 0 tokens.
+    """
+    from sparkscrub.plans.exports import scan_workbook_cells
+
+    catalog = _catalog(spark, tables_dir)
+    vocabs = tk.vocabularies(catalog)
+    cells = scan_workbook_cells(spark, tables_dir)
+    files = cells.select("file_name").distinct()
+    texts = cells.filter(F.col("error").isNull()).select("file_name", "text")
+    counted = tk.count_by_vocabulary(_spread(texts), "text", vocabs)
+    by_vocab = tk.totals_by_vocabulary(counted, ["file_name"], vocabs)
+    priced = tk.per_model(by_vocab, catalog).select(
+        "file_name", "model", "tokens", tk.cost(F.col("tokens"), F.col("usd_per_1k_input")).alias("cost")
+    )
+    models = [r.model for r in catalog.select("model", "listed_order").orderBy("listed_order").collect()]
+    wide = priced.groupBy("file_name").pivot("model", models).agg(
+        F.first("tokens").alias("tokens"), F.first("cost").alias("cost")
+    )
+    out = files.join(wide, "file_name", "left")
+    cols = [F.col("file_name").alias("archivo")]
+    for m in models:
+        cols.append(F.coalesce(F.col(f"`{m}_tokens`"), F.lit(0)).cast("bigint").alias(f"tokens_{m}"))
+        cols.append(F.coalesce(F.col(f"`{m}_cost`"), F.lit(0)).cast("decimal(18,2)").alias(f"costo_{m}"))
+    return out.select(*cols)
+
+
 # ---- Reference SQL (DuckDB over the same tables, as views) ---------------
 
 FLATTEN_CELLS_SQL = """

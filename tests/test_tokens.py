@@ -80,3 +80,35 @@ def test_flatten_cells(spark):
     cells = token_reports.flatten_cells(spark, folder)
     assert cells.count() == 12 * n
     assert cells.filter(F.col("text").isNull()).count() == 0
+
+
+def test_token_cost_report_matches_direct_counts(spark):
+    from sparkscrub.sources.workbooks import Unreadable, Workbook
+
+    folder = tables("sf0.01")
+    files = pq.read_table(f"{folder}/export_files.parquet").to_pylist()
+    catalog = sorted(pq.read_table(f"{folder}/model_catalog.parquet").to_pylist(), key=lambda m: m["listed_order"])
+    expected = {}
+    for f in files:
+        parts = f["file_path"].split("/")
+        if len(parts) != 5 or not f["file_name"].lower().endswith((".xlsx", ".xls")):
+            continue
+        texts = []
+        try:
+            book = Workbook(f["content"], f["file_name"])
+            for i in range(len(book.sheets)):
+                rows = book.rows(i)
+                filled = [r for r, cells in rows.items() if any(v is not None for v in cells.values())]
+                cols = [c for cells in rows.values() for c, v in cells.items() if v is not None]
+                if filled and cols:
+                    for r in range(2, max(filled) + 1):
+                        for c in range(1, max(cols) + 1):
+                            v = rows.get(r, {}).get(c)
+                            texts.append("nan" if v is None else v)
+        except Unreadable:
+            pass
+        expected[f["file_name"]] = {m["model"]: sum(_direct(texts, m["vocabulary"])) if texts else 0 for m in catalog}
+    report = token_reports.token_cost_report(spark, folder)
+    assert report.columns[0] == "archivo" and report.columns[1] == f"tokens_{catalog[0]['model']}"
+    got = {r["archivo"]: {m["model"]: r[f"tokens_{m['model']}"] for m in catalog} for r in report.collect()}
+    assert got == expected
