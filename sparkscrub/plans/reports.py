@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkscrub.functions.text import normalize_text, strip_leading_zeros
+from sparkscrub.functions.text import normalize_text, null_tokens_to_null, strip_leading_zeros
 from sparkscrub.operators import quality as q
 from sparkscrub.operators.mapping import parse_inferred
 from sparkscrub.plans.cleaning import clean_ticket_rows, nulls_from_tokens
@@ -212,46 +212,55 @@ SPEC_SOURCES = sorted({rule["source"] for rule in SHIPPED_SPEC["mappings"].value
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file, the counts a data steward checks after a cleaning run."""
+    """Per file, the counts a data steward checks after a cleaning run.
+
+    One pass maps the rows and aggregates them per (file, cleaned id) —
+    row count, the surviving row's status, date failures and non-NULL raw
+    cells — and then per file; a second, narrow aggregate per (file, line)
+    finds repeated rows.  Both combine on the map side.
+    """
     raw = ticket_rows(spark, tables_dir)
-    res = clean_ticket_rows(raw, SHIPPED_SPEC, carry=("source_file", "line_no", "Fecha de creación"))
-    m = res.mapped
-    base = m.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(F.col("`Fecha de creación`").isNotNull() & F.col("fecha_creacion").isNull()).alias(
-            "bad_creation_dates"
-        ),
-    )
     spec_raw = [TICKET_HEADERS[s] for s in SPEC_SOURCES if TICKET_HEADERS.get(s) in raw.columns]
     absent = len([s for s in SPEC_SOURCES if TICKET_HEADERS.get(s) not in raw.columns])
-    missing = nulls_from_tokens(raw.select("source_file", *spec_raw)).groupBy("source_file").agg(
-        (
-            reduce(lambda a, b: a + b, [F.when(F.count(c) == 0, 1).otherwise(0) for c in spec_raw])
-            + F.lit(absent)
-        ).alias("missing_headers")
+    # Null-token-cleaned copies of the raw cells ride along under their own names.
+    cells = raw.select(
+        *raw.columns, *[null_tokens_to_null(F.col(c)).alias(f"__cell_{i}") for i, c in enumerate(spec_raw)]
+    )
+    carry = ("source_file", "line_no", *[f"__cell_{i}" for i in range(len(spec_raw))])
+    m = clean_ticket_rows(cells, SHIPPED_SPEC, carry=carry).mapped
+    created = F.col(f"__cell_{spec_raw.index('raw_fecha_de_creacion')}")
+    ordering = F.struct(F.col("fecha_creacion").isNull(), F.col("fecha_creacion"), F.col("line_no"))
+    per_id = m.groupBy("source_file", "id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(created.isNotNull() & F.col("fecha_creacion").isNull()).alias("bad_dates"),
+        F.max_by(F.col("estado"), ordering).alias("estado"),
+        *[F.count(F.col(f"__cell_{i}")).alias(f"nn_{i}") for i in range(len(spec_raw))],
     )
-    distinct_lines = (
-        raw.groupBy("source_file", "line_no").agg(F.lit(1).alias("x")).groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
+    replaced = q.not_allowed(F.col("estado"), ALLOWED_ESTADO)
+    per_file = per_id.groupBy("source_file").agg(
+        F.sum("n").alias("rows_in"),
+        (F.sum("n") - F.count(F.lit(1))).alias("duplicate_ids"),
+        F.count(F.lit(1)).alias("rows_out"),
+        F.count_if(replaced).alias("estado_replaced"),
+        F.sum("bad_dates").alias("bad_creation_dates"),
+        *[F.sum(f"nn_{i}").alias(f"nn_{i}") for i in range(len(spec_raw))],
     )
-    rows_out = res.rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_out"))
-    replaced = res.replacement_counts["estado"].withColumnRenamed("replaced", "estado_replaced")
-    dups = res.duplicate_counts.select("source_file", F.col("duplicates").alias("duplicate_ids"))
-    out = (
-        base.join(distinct_lines, "source_file")
-        .join(missing, "source_file")
-        .join(dups, "source_file", "left")
-        .join(rows_out, "source_file", "left")
-        .join(replaced, "source_file", "left")
+    lines = (
+        raw.groupBy("source_file", "line_no")
+        .agg(F.lit(1).alias("x"))
+        .groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("lines"))
     )
-    return out.select(
+    missing = reduce(lambda a, b: a + b, [F.when(F.col(f"nn_{i}") == 0, 1).otherwise(0) for i in range(len(spec_raw))], F.lit(absent))
+    return per_file.join(lines, "source_file").select(
         "source_file",
-        "rows_in",
-        (F.col("rows_in") - F.col("lines")).alias("repeated_rows"),
-        F.coalesce("duplicate_ids", F.lit(0)).cast("bigint").alias("duplicate_ids"),
-        F.coalesce("rows_out", F.lit(0)).cast("bigint").alias("rows_out"),
-        F.coalesce("estado_replaced", F.lit(0)).cast("bigint").alias("estado_replaced"),
+        F.col("rows_in").cast("bigint"),
+        (F.col("rows_in") - F.col("lines")).cast("bigint").alias("repeated_rows"),
+        F.col("duplicate_ids").cast("bigint"),
+        F.col("rows_out").cast("bigint"),
+        F.col("estado_replaced").cast("bigint"),
         F.col("bad_creation_dates").cast("bigint"),
-        F.col("missing_headers").cast("bigint"),
+        missing.cast("bigint").alias("missing_headers"),
     )
 
 
