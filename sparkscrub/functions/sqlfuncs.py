@@ -27,6 +27,17 @@ _ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?
 _NUMERIC = r"^[0-9]{1,2}([/-])[0-9]{1,2}\1[0-9]{4}(?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?\z"
 
 
+def _cover(codepoints: list[int], gap: int = 0x1000) -> list[tuple[int, int]]:
+    """Few ranges covering ``codepoints``, merging neighbours closer than ``gap``."""
+    out: list[tuple[int, int]] = []
+    for cp in sorted(codepoints):
+        if out and cp - out[-1][1] <= gap:
+            out[-1] = (out[-1][0], cp)
+        else:
+            out.append((cp, cp))
+    return out
+
+
 def _definitions() -> list[tuple[str, str, str, str]]:
     """(name, parameters, return type, body) of every function, in dependency order."""
     frm, to, expand, _ = accent_tables()
@@ -60,6 +71,8 @@ def _definitions() -> list[tuple[str, str, str, str]]:
     triple = r"(?s)\{(.), \1, \1\}|\{(.), (.), \x{E000}\}|\{(.), (.), (.)\}"
     expand_body = f"regexp_replace({joined}, {sql_str(triple)}, '$1$2$3$4$5$6')"
     hard_class = "[" + java_char_class_body([ord(h) for h in hard]) + "]"
+    # A cheap first test (a few ranges) keeps ordinary text off the exact class.
+    coarse = "[" + "".join(f"\\x{{{lo:X}}}-\\x{{{hi:X}}}" for lo, hi in _cover([ord(h) for h in hard])) + "]"
 
     def ts(y: str, m: str, d: str, hh: str, mi: str, ss: str, fr: str | None) -> str:
         def num(x: str) -> str:
@@ -107,14 +120,15 @@ def _definitions() -> list[tuple[str, str, str, str]]:
             "strip_accents",
             "s STRING",
             "STRING",
-            f"CASE WHEN s RLIKE {sql_str(r'[^\x{0}-\x{7F}]')} THEN "
+            # Pure ASCII text (as many bytes as characters) has nothing to strip.
+            "CASE WHEN length(s) <> octet_length(s) THEN "
             f"{p}expand_multi(translate(s, {sql_str(frm)}, {sql_str(to)})) ELSE s END",
         ),
         (
             "expand_multi",
             "t STRING",
             "STRING",
-            f"CASE WHEN t RLIKE {sql_str(hard_class)} THEN {expand_body} ELSE t END",
+            f"CASE WHEN t RLIKE {sql_str(coarse)} AND t RLIKE {sql_str(hard_class)} THEN {expand_body} ELSE t END",
         ),
         ("ts0", "f ARRAY<STRING>", "TIMESTAMP_NTZ", ts_by_order[0]),
         ("fmt0", "k STRING, f ARRAY<STRING>", "STRING", fmt_by_order[0]),

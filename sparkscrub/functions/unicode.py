@@ -55,7 +55,9 @@ def java_char_class_body(codepoints: list[int]) -> str:
 
 
 #: Inside of a character class for white space (usable inside ``[...]``).
-WS_BODY = java_char_class_body([ord(c) for c in WHITESPACE_CHARS])
+#: Unicode's White_Space property plus U+001C-U+001F is exactly Python's set
+#: (checked by the tests); a property test is one lookup per character.
+WS_BODY = r"\p{IsWhite_Space}\x{1C}-\x{1F}"
 #: Java regex matching one white space character.
 WS = "[" + WS_BODY + "]"
 #: Java regex matching one non-white-space character.

@@ -86,3 +86,19 @@ def test_partitioning_does_not_change_results(spark):
 
     again = clean_ticket_rows(raw).rows.select(*CLEAN_COLUMNS)
     assert sorted(map(tuple, again.collect()), key=str) == base
+
+
+def test_per_file_formats_without_broadcast(spark):
+    # Force the shuffled join of per-file formats, with every file treated as
+    # hot or as cold, and check the result does not change.
+    folder = tables("odd")
+    base = sorted(map(tuple, tickets.clean_tickets(spark, folder).collect()), key=str)
+    try:
+        spark.conf.set("sparkscrub.broadcast.maxRows", "1")
+        for hot in ("1", "1000000000"):
+            spark.conf.set("sparkscrub.hotKeyRows", hot)
+            again = sorted(map(tuple, tickets.clean_tickets(spark, folder).collect()), key=str)
+            assert again == base
+    finally:
+        spark.conf.unset("sparkscrub.broadcast.maxRows")
+        spark.conf.unset("sparkscrub.hotKeyRows")
