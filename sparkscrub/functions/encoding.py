@@ -18,6 +18,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sparkscrub.functions.text import ColumnOrName, keep_encodable
 
 
+def _ship() -> None:
+    from pyspark.sql import SparkSession
+
+    from sparkscrub.session import ship_package
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+
+
 def _norm_codec(name: str | None, default: str) -> str | None:
     if name is None:
         name = default
@@ -66,6 +76,7 @@ def reencode(c: ColumnOrName, from_enc: ColumnOrName | str = "utf-16", to_enc: s
 
     A string input is not decoded again (``from_enc`` applies to bytes only).
     """
+    _ship()
     col = F.col(c) if isinstance(c, str) else c
     enc = from_enc if isinstance(from_enc, Column) else F.lit(from_enc)
     return keep_encodable(_decode_udf(col.cast("binary"), enc.cast("string")), to_enc)
@@ -112,5 +123,6 @@ def _sniff_udf(data: pd.Series) -> pd.DataFrame:
 
 def decode_text_file(content: ColumnOrName) -> Column:
     """Struct ``(encoding, text)`` of a text file's bytes (see :func:`sniff_text`)."""
+    _ship()
     col = F.col(content) if isinstance(content, str) else content
     return _sniff_udf(col)
