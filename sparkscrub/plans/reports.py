@@ -126,8 +126,9 @@ def cross_file_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned ids present in several files, with the first and last file by ingestion."""
     rows = _clean_with(spark, tables_dir).rows.filter(F.col("id").isNotNull())
     when = F.struct("ingested_at", "source_file")
+    # Cleaned rows are unique per (file, id), so rows per id are files per id.
     agg = rows.groupBy("id").agg(
-        F.countDistinct("source_file").alias("files"),
+        F.count(F.lit(1)).alias("files"),
         F.min_by("source_file", when).alias("first_file"),
         F.max_by("source_file", when).alias("last_file"),
     )
