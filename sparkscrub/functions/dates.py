@@ -51,8 +51,9 @@ def _timestamp(year, month, day, hour=None, minute=None, second=None, fraction=N
     if fraction is not None:
         micros = micros + F.coalesce(F.rpad(fraction, 6, "0").try_cast("bigint"), F.lit(0))
     sec = (micros.cast("decimal(16,0)") / F.lit(1000000)).cast("decimal(16,6)")
-    # make_timestamp would roll a 60th second over into the next minute.
-    valid = num(second) < 60
+    # make_timestamp would roll a 60th second over into the next minute, and
+    # year 0 is not a calendar year for date-time text.
+    valid = (num(second) < 60) & (num(year) >= 1)
     return F.when(
         valid,
         F.try_make_timestamp_ntz(num(year), num(month), num(day), num(hour), num(minute), sec),

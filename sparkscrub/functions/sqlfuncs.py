@@ -83,7 +83,7 @@ def _definitions() -> list[tuple[str, str, str, str]]:
             micros += f" + coalesce(try_cast(rpad({fr}, 6, '0') AS BIGINT), 0)"
         sec = f"CAST(CAST({micros} AS DECIMAL(16,0)) / 1000000 AS DECIMAL(16,6))"
         return (
-            f"CASE WHEN {num(ss)} < 60 THEN try_make_timestamp_ntz("
+            f"CASE WHEN {num(ss)} < 60 AND {num(y)} >= 1 THEN try_make_timestamp_ntz("
             f"{num(y)}, {num(m)}, {num(d)}, {num(hh)}, {num(mi)}, {sec}) END"
         )
 
