@@ -40,7 +40,7 @@ def _cover(codepoints: list[int], gap: int = 0x1000) -> list[tuple[int, int]]:
 
 def _definitions() -> list[tuple[str, str, str, str]]:
     """(name, parameters, return type, body) of every function, in dependency order."""
-    frm, to, expand, _ = accent_tables()
+    _, _, expand, _ = accent_tables()
 
     # Characters whose decomposition leaves several base characters (Hangul
     # syllables, a few Indic vowel signs, musical symbols; at most three).
@@ -53,19 +53,15 @@ def _definitions() -> list[tuple[str, str, str, str]]:
     hard = sorted(expand)
     if any(len(expand[h]) > 3 for h in hard):
         raise AssertionError("a decomposition longer than three characters")
-    pad = "\ue000"
-    first = "".join(expand[h][0] for h in hard)
-    second = "".join(expand[h][1] for h in hard)
-    third = "".join(expand[h][2] if len(expand[h]) > 2 else pad for h in hard)
-    hard_chars = "".join(hard)
 
     def split_chars(x: str) -> str:
         return f"split({x}, '')"
 
+    hard_var = f"{PREFIX}hard_chars"
     zipped = (
-        f"arrays_zip({split_chars(f'translate(t, {sql_str(hard_chars)}, {sql_str(first)})')}, "
-        f"{split_chars(f'translate(t, {sql_str(hard_chars)}, {sql_str(second)})')}, "
-        f"{split_chars(f'translate(t, {sql_str(hard_chars)}, {sql_str(third)})')})"
+        f"arrays_zip({split_chars(f'translate(t, {hard_var}, {PREFIX}hard_first)')}, "
+        f"{split_chars(f'translate(t, {hard_var}, {PREFIX}hard_second)')}, "
+        f"{split_chars(f'translate(t, {hard_var}, {PREFIX}hard_third)')})"
     )
     joined = f"array_join(CAST({zipped} AS ARRAY<STRING>), '')"
     triple = r"(?s)\{(.), \1, \1\}|\{(.), (.), \x{E000}\}|\{(.), (.), (.)\}"
@@ -122,7 +118,7 @@ def _definitions() -> list[tuple[str, str, str, str]]:
             "STRING",
             # Pure ASCII text (as many bytes as characters) has nothing to strip.
             "CASE WHEN length(s) <> octet_length(s) THEN "
-            f"{p}expand_multi(translate(s, {sql_str(frm)}, {sql_str(to)})) ELSE s END",
+            f"{p}expand_multi(translate(s, {p}accent_from, {p}accent_to)) ELSE s END",
         ),
         (
             "expand_multi",
@@ -175,6 +171,22 @@ def _definitions() -> list[tuple[str, str, str, str]]:
     ]
 
 
+def _variables() -> dict[str, str]:
+    """Large literal tables, held in session variables so that every call of
+    a function does not carry (and re-parse) them."""
+    frm, to, expand, _ = accent_tables()
+    hard = sorted(expand)
+    pad = "\ue000"
+    return {
+        "accent_from": frm,
+        "accent_to": to,
+        "hard_chars": "".join(hard),
+        "hard_first": "".join(expand[h][0] for h in hard),
+        "hard_second": "".join(expand[h][1] for h in hard),
+        "hard_third": "".join(expand[h][2] if len(expand[h]) > 2 else pad for h in hard),
+    }
+
+
 _DONE: set[int] = set()
 
 
@@ -186,6 +198,8 @@ def ensure(spark: SparkSession | None = None) -> SparkSession:
     key = id(spark)
     if key in _DONE and spark.catalog.functionExists(PREFIX + "parse_candidate"):
         return spark
+    for name, value in _variables().items():
+        spark.sql(f"DECLARE OR REPLACE VARIABLE {PREFIX}{name} STRING DEFAULT {sql_str(value)}")
     defs = _definitions()
     # expand_multi is used by strip_accents, so define it first.
     early = (
