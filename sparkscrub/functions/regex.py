@@ -7,6 +7,8 @@ of it; the differences that change results are rewritten here:
 * ``\\d``/``\\D`` mean any Unicode decimal digit and ``\\w``/``\\W`` any letter,
   digit or underscore, as in Python 3,
 * ``\\Z`` (end of text in Python) becomes ``\\z``,
+* only ``\\n`` ends a line for ``.``, ``^`` and ``$`` (Java also stops at
+  ``\\r``, U+0085, U+2028 and U+2029 by default),
 * named groups ``(?P<name>...)`` become plain groups (Java does not accept
   the ``P`` form or underscores in names) and ``(?P=name)`` a numbered
   back-reference; :func:`group_index` maps a name to its number.
@@ -111,7 +113,8 @@ def to_java(pattern: str, ignore_case: bool = False) -> str:
             continue
         out.append(ch)
         i += 1
-    flags = "(?iU)" if ignore_case else "(?U)"
+    # d: only \n ends a line for '.', '^' and '$', as in Python.
+    flags = "(?iUd)" if ignore_case else "(?Ud)"
     return flags + "".join(out)
 
 
