@@ -102,3 +102,16 @@ def test_per_file_formats_without_broadcast(spark):
     finally:
         spark.conf.unset("sparkscrub.broadcast.maxRows")
         spark.conf.unset("sparkscrub.hotKeyRows")
+
+
+@pytest.mark.parametrize("setting,value", [("spark.sql.ansi.enabled", "false"), ("spark.sql.session.timeZone", "UTC")])
+def test_session_settings_do_not_change_results(spark, setting, value):
+    folder = tables("odd")
+    base = sorted(map(tuple, tickets.clean_tickets(spark, folder).collect()), key=str)
+    old = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, value)
+        again = sorted(map(tuple, tickets.clean_tickets(spark, folder).collect()), key=str)
+    finally:
+        spark.conf.set(setting, old)
+    assert again == base
