@@ -9,7 +9,6 @@ import pytest
 from conftest import tables
 
 import model
-from sparkscrub.functions.encoding import decode_bytes
 from sparkscrub.plans import columns, notes, reports, tickets
 
 SCALES = ["sf0.01", "odd"]
@@ -176,16 +175,36 @@ def test_date_reports(spark, scale):
         assert failed == sum(1 for s, t in pairs if s is not None and t is None)
 
 
-def test_legacy_notes(spark):
-    notes_rows = load("sf0.01", "legacy_notes")
-    got = {r["note_id"]: r["text"] for r in rows_of(columns.reencode(spark, tables("sf0.01")))}
-    assert got == {n["note_id"]: decode_bytes(n["body"], n["encoding"]) for n in notes_rows}
+def plain_decode(body, encoding):
+    """The note decoding rule written out: the declared codec (UTF-16 when
+    none; its byte-order mark picks the byte order, little-endian without
+    one), undecodable bytes dropped, then anything UTF-8 cannot hold dropped."""
+    if body is None:
+        return None
+    name = (encoding or "utf-16").lower()
+    if name == "utf-16":
+        if body[:2] == b"\xff\xfe":
+            text = body[2:].decode("utf-16-le", "ignore")
+        elif body[:2] == b"\xfe\xff":
+            text = body[2:].decode("utf-16-be", "ignore")
+        else:
+            text = body.decode("utf-16-le", "ignore")
+    else:
+        text = body.decode(name, "ignore")
+    return text.encode("utf-8", "ignore").decode("utf-8")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_legacy_notes(spark, scale):
+    notes_rows = load(scale, "legacy_notes")
+    got = {r["note_id"]: r["text"] for r in rows_of(columns.reencode(spark, tables(scale)))}
+    assert got == {n["note_id"]: plain_decode(n["body"], n["encoding"]) for n in notes_rows}
     best = pick(
         [dict(n, ticket=model.strip_leading_zeros(n["ticket_ref"])) for n in notes_rows],
         lambda n: n["ticket"], lambda n: (n["created_at"], n["note_id"]),
     )
-    expected = {n["ticket"]: (n["note_id"], model.normalize_text(decode_bytes(n["body"], n["encoding"]))) for n in best}
-    got = {r["ticket"]: (r["note_id"], r["text"]) for r in rows_of(notes.clean_legacy_notes(spark, tables("sf0.01")))}
+    expected = {n["ticket"]: (n["note_id"], model.normalize_text(plain_decode(n["body"], n["encoding"]))) for n in best}
+    got = {r["ticket"]: (r["note_id"], r["text"]) for r in rows_of(notes.clean_legacy_notes(spark, tables(scale)))}
     assert got == expected
 
 
