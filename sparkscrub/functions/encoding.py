@@ -23,9 +23,7 @@ def _ship() -> None:
 
     from sparkscrub.session import ship_package
 
-    spark = SparkSession.getActiveSession()
-    if spark is not None:
-        ship_package(spark)
+    ship_package(SparkSession.getActiveSession() or SparkSession.builder.getOrCreate())
 
 
 def _norm_codec(name: str | None, default: str) -> str | None:

@@ -192,9 +192,8 @@ _DONE: set[int] = set()
 
 def ensure(spark: SparkSession | None = None) -> SparkSession:
     """Define the functions in ``spark`` (the active session by default) once."""
-    spark = spark or SparkSession.getActiveSession()
-    if spark is None:
-        raise RuntimeError("no active Spark session")
+    # The active session is per thread; fall back to the process's session.
+    spark = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     key = id(spark)
     if key in _DONE and spark.catalog.functionExists(PREFIX + "parse_candidate"):
         return spark
