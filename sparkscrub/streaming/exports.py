@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkscrub.functions import sqlfuncs
 from sparkscrub.plans.cleaning import output_columns
 from sparkscrub.plans.exports import LANDING_ROOT, _region_inputs, clean_exports
 from sparkscrub.plans.spec import SHIPPED_SPEC
@@ -36,6 +37,8 @@ class ExportStream:
         self.outputs = os.path.join(root, "outputs")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A batch runs in its own session: make the cleaning functions resolve there.
+        sqlfuncs.ensure(batch.sparkSession)
         files = batch.persist()
         res = clean_exports(files, self.spec)
         rows = res.rows.select(*output_columns(self.spec)).persist()

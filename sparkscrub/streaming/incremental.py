@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkscrub.functions import sqlfuncs
 from sparkscrub.operators import tokens as tk
 from sparkscrub.plans.cleaning import clean_ticket_rows, output_columns
 from sparkscrub.plans.spec import RAW_COLUMNS, SHIPPED_SPEC
@@ -59,6 +60,8 @@ class IncrementalClean:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # A batch runs in its own session: make the cleaning functions resolve there.
+        sqlfuncs.ensure(spark)
         _write_batch(batch, self.raw, batch_id)
         touched = batch.select("source_file").distinct()
         _write_batch(touched, self.files, batch_id)
