@@ -72,12 +72,14 @@ def reencode(c: ColumnOrName, from_enc: ColumnOrName | str = "utf-16", to_enc: s
     """Bytes decoded from ``from_enc`` (a codec name, or a column of names,
     NULL meaning UTF-16); text only loses what ``to_enc`` cannot hold.
 
-    A string input is not decoded again (``from_enc`` applies to bytes only).
+    A string input is not decoded again (``from_enc`` applies to bytes only);
+    Spark drops the decoding step when it sees the column's type.
     """
     _ship()
     col = F.col(c) if isinstance(c, str) else c
     enc = from_enc if isinstance(from_enc, Column) else F.lit(from_enc)
-    return keep_encodable(_decode_udf(col.cast("binary"), enc.cast("string")), to_enc)
+    text = F.when(F.typeof(col) == "binary", _decode_udf(col.cast("binary"), enc.cast("string"))).otherwise(col.cast("string"))
+    return keep_encodable(text, to_enc)
 
 
 def reencode_text(c: ColumnOrName, to_enc: str = "utf-8") -> Column:

@@ -11,6 +11,8 @@ removes U+0020).
 
 from __future__ import annotations
 
+import codecs
+from functools import lru_cache
 import re
 
 from pyspark.sql import Column
@@ -167,6 +169,8 @@ def split_by_rest(
 
 _NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _INTEGER = r"^[+-]?[0-9]+\z"
+_WHOLE = r"^([+-]?[0-9]+)\.0*\z"
+_EXPONENT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)[eE][+-]?[0-9]+\z"
 
 
 def to_double(c: ColumnOrName) -> Column:
@@ -184,9 +188,12 @@ def to_long(c: ColumnOrName) -> Column:
     """
     t = trim(c)
     dec = t.try_cast("decimal(38,18)")
+    # The decimal has 18 places; a value that it rounds is not whole.
+    exact = dec.cast("double") == t.try_cast("double")
     return (
         F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
-        .when(t.rlike(_NUMBER) & (dec == F.floor(dec)), dec.try_cast("bigint"))
+        .when(t.rlike(_WHOLE), F.regexp_extract(t, _WHOLE, 1).try_cast("bigint"))
+        .when(t.rlike(_EXPONENT) & exact & (dec == F.floor(dec)), dec.try_cast("bigint"))
     )
 
 
@@ -209,21 +216,28 @@ def keep_latin1(c: ColumnOrName) -> Column:
     return F.regexp_replace(as_text(c), r"[^\x{0}-\x{FF}]", "")
 
 
-def keep_encodable(c: ColumnOrName, encoding: str) -> Column:
-    """Drop the characters ``encoding`` cannot hold, as an expression.
+@lru_cache(maxsize=32)
+def _outside(encoding: str) -> str | None:
+    """A pattern for characters that an encoding cannot hold; None if it holds
+    all, or is not known."""
+    try:
+        name = codecs.lookup(encoding).name
+    except LookupError:
+        return None
+    if name.startswith("utf"):
+        return None
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    held = sorted(set(map(ord, every.encode(name, errors="ignore").decode(name, errors="ignore"))))
+    starts = [a for a, b in zip(held, [-2, *held]) if a != b + 1]
+    ends = [a for a, b in zip(held, [*held[1:], -2]) if b != a + 1]
+    return "[^" + "".join(rf"\x{{{a:X}}}-\x{{{b:X}}}" for a, b in zip(starts, ends)) + "]"
 
-    ASCII, Latin-1 and the UTF encodings are handled natively; other
-    encodings return the text unchanged here (use
-    :func:`sparkscrub.functions.encoding.reencode` for those).
-    """
-    name = encoding.lower().replace("_", "-")
-    if name in ("ascii", "us-ascii"):
-        return F.regexp_replace(as_text(c), r"[^\x{0}-\x{7F}]", "")
-    if name in ("latin-1", "latin1", "iso-8859-1", "iso8859-1", "l1"):
-        return keep_latin1(c)
-    # Spark strings hold only valid Unicode scalar values, which every UTF
-    # form can encode.
-    return as_text(c)
+
+def keep_encodable(c: ColumnOrName, encoding: str) -> Column:
+    """Drop the characters ``encoding`` (any codec name) cannot hold, as an
+    expression.  An unknown encoding leaves the text unchanged."""
+    pattern = _outside(encoding)
+    return as_text(c) if pattern is None else F.regexp_replace(as_text(c), pattern, "")
 
 
 #: Texts that spreadsheet and CSV readers treat as a missing value, exactly

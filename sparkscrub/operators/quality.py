@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACTIONS = ("keep_latest", "drop", "mark")
@@ -69,17 +69,9 @@ def mark_repeats(
         c = df[k].eqNullSafe(renamed[f"__k_{i}"])
         cond = c if cond is None else cond & c
     joined = df.join(renamed, cond, "inner").drop(*[f"__k_{i}" for i in range(len(keys))])
-    later = joined.filter(F.col(order_by) != F.col("__first")).select(
-        *[F.col(f"`{c}`") for c in df.columns], F.lit(True).alias(flag)
-    )
-    first_copies = (
-        joined.filter(F.col(order_by) == F.col("__first"))
-        .groupBy(*keys, order_by)
-        .agg(F.any_value(_row(df)).alias("__w"), F.count(F.lit(1)).alias("__n"))
-        .select("__w", F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__i"))
-        .select(*[F.col(f"__w.`{c}`").alias(c) for c in df.columns], (F.col("__i") > 1).alias(flag))
-    )
-    return later.unionByName(first_copies)
+    copies = Window.partitionBy(*keys, order_by).orderBy(order_by)
+    later = ~F.col(order_by).eqNullSafe(F.col("__first")) | (F.row_number().over(copies) > 1)
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], later.alias(flag))
 
 
 def duplicate_count(df: DataFrame, scope: list[str], key: str, name: str = "duplicates") -> DataFrame:

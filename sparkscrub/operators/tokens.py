@@ -12,6 +12,7 @@ Stages:
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkscrub.functions.tokens import token_counts
 
-#: The model catalogue is broadcast; it must not hold more models than this.
+#: The model catalogue is broadcast up to this many models.
 CATALOG_MAX_ROWS = 10_000
 
 
@@ -33,10 +34,7 @@ def flatten_cells(df: DataFrame, keys: list[str], columns: list[str], null_text:
 
 
 def vocabularies(catalog: DataFrame) -> list[str]:
-    """Distinct vocabularies of a model catalogue (a bounded driver-side list)."""
-    n = catalog.count()
-    if n > CATALOG_MAX_ROWS:
-        raise ValueError(f"model catalogue has {n} rows; at most {CATALOG_MAX_ROWS} are supported")
+    """Distinct vocabularies of a model catalogue; each is a file, so few."""
     return sorted(r[0] for r in catalog.select("vocabulary").distinct().collect())
 
 
@@ -74,16 +72,16 @@ def per_model(by_vocab: DataFrame, catalog: DataFrame) -> DataFrame:
     """Vocabulary totals as model totals: one row per group and catalogue
     model, with the model's input price and listing order."""
     models = catalog.select("model", "vocabulary", "usd_per_1k_input", "listed_order")
-    if catalog.count() > CATALOG_MAX_ROWS:
-        raise ValueError("model catalogue too large to broadcast")
-    return by_vocab.join(F.broadcast(models), "vocabulary").drop("vocabulary")
+    small = catalog.count() <= CATALOG_MAX_ROWS
+    return by_vocab.join(F.broadcast(models) if small else models, "vocabulary").drop("vocabulary")
 
 
 def cost(tokens: Column, usd_per_1k: Column) -> Column:
     """``tokens / 1000 * price`` in exact decimal arithmetic, rounded once to
     cents half away from zero; no price costs 0.00."""
-    price = usd_per_1k.cast("decimal(20,10)")
-    raw = tokens.cast("decimal(20,0)") * price / F.lit(1000).cast("decimal(4,0)")
+    # These precisions keep every digit of the product, so nothing is rounded
+    # before the last step.
+    raw = tokens.cast("decimal(18,0)") * usd_per_1k.cast("decimal(14,8)") * F.lit(Decimal("0.001"))
     return F.coalesce(F.round(raw, 2), F.lit(0)).cast("decimal(18,2)")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkscrub.plans.cleaning import clean, nulls_from_tokens, output_columns
 from sparkscrub.plans.spec import SHIPPED_SPEC
-from sparkscrub.session import fresh_dir
+from sparkscrub.session import fresh_dir, saved
 from sparkscrub.sinks import csv_out
 from sparkscrub.sinks.per_source import write_csv_per_source, write_workbooks_per_source
 from sparkscrub.sources import csv_files, exports, landing, workbooks
@@ -44,7 +44,7 @@ def _region_folders(files: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
     return files.filter(F.col("file_path").rlike(pattern))
 
 
-def _region_inputs(files: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
+def region_inputs(files: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
     """What a cleaning run reads: ``.csv``/``.xlsx``/``.xls`` files (exact
     case) directly in every region folder, with their reader."""
     name = F.col("file_name")
@@ -92,14 +92,17 @@ def scan_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.filter(F.col("error").isNull()).select("file_path", "line_no", "header", "value")
 
 
+def region_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbook files (any case of ``.xlsx``/``.xls``) in the region folders."""
+    lower = F.lower(F.col("file_name"))
+    return _region_folders(export_files(spark, tables_dir)).filter(lower.endswith(".xlsx") | lower.endswith(".xls"))
+
+
 def scan_workbook_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cell of every sheet of every workbook in a region folder (any
     case of ``.xlsx``/``.xls``), as the token report reads them, plus one
     error row per unreadable workbook."""
-    files = _region_folders(export_files(spark, tables_dir))
-    lower = F.lower(F.col("file_name"))
-    books = files.filter(lower.endswith(".xlsx") | lower.endswith(".xls"))
-    cells = workbooks.workbook_cells(books)
+    cells = workbooks.workbook_cells(region_workbooks(spark, tables_dir))
     return cells.select(
         F.regexp_extract("file_path", r"([^/]*)$", 1).alias("file_name"),
         "sheet",
@@ -114,11 +117,22 @@ def _spec_headers(spec: dict) -> list[str]:
     return sorted({rule["source"] for rule in spec["mappings"].values()})
 
 
+def job_inputs(files: DataFrame) -> DataFrame:
+    """The files of a listing that a run reads, with their reader: every
+    ``.csv``, ``.xlsx`` and ``.xls`` file.  A listing that has readers already,
+    as :func:`sparkscrub.sources.landing.select_inputs` returns it for the
+    paths under a spec's ``input_files``, is taken as it is."""
+    if "reader" in files.columns:
+        return files
+    qualifies = landing.reduce_or([F.col("file_name").endswith(ext) for ext in landing.EXTENSIONS])
+    return files.filter(qualifies).withColumn("reader", landing.reader_of())
+
+
 def raw_export_rows(files: DataFrame, spec: dict = SHIPPED_SPEC) -> DataFrame:
     """Raw ticket rows of every readable export a run reads, cells named by
     header, null tokens applied."""
     headers = _spec_headers(spec)
-    wide = exports.read_exports(_region_inputs(files), headers)
+    wide = exports.read_exports(job_inputs(files), headers)
     return nulls_from_tokens(wide, headers)
 
 
@@ -132,10 +146,14 @@ def run_cleaning_job(spark: SparkSession, files: DataFrame, out_dir: str, spec:
 
     Outputs are ``<stem>_clean.xlsx`` or ``<stem>_clean.csv`` (the spec's
     ``output.format``; anything but ``xlsx`` means CSV).  Returns the clean
-    rows, the manifest of files written and the quarantined inputs.
+    rows, the manifest of files written and the quarantined inputs, which are
+    also written to ``<out_dir>_quarantine``.  Files are cleaned once; outputs,
+    counts and result come from the stored rows.
     """
-    res = clean_exports(files, spec)
-    rows = res.rows.select(*output_columns(spec))
+    files = job_inputs(files)
+    rows = saved(clean_exports(files, spec).rows.select(*output_columns(spec)), "clean_rows")
+    quarantined = out_dir.rstrip("/") + "_quarantine"
+    exports.quarantine(files).write.mode("overwrite").parquet(quarantined)
     out = spec.get("output") or {}
     suffix = out.get("suffix", "_clean")
     columns = [c for c in output_columns(spec) if c != "source_file"]
@@ -147,13 +165,13 @@ def run_cleaning_job(spark: SparkSession, files: DataFrame, out_dir: str, spec:
         manifest = write_csv_per_source(rows, out_dir, columns, suffix)
     manifest = manifest.cache()
     manifest.count()
-    return {"rows": rows, "manifest": manifest, "quarantine": exports.quarantine(_region_inputs(files))}
+    return {"rows": rows, "manifest": manifest, "quarantine": spark.read.parquet(quarantined)}
 
 
 def clean_ticket_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job from landing files: list, read, clean, write one output
     per input; returns the cleaned rows."""
-    job = run_cleaning_job(spark, export_files(spark, tables_dir), fresh_dir(spark, "clean_exports"))
+    job = run_cleaning_job(spark, region_inputs(export_files(spark, tables_dir)), fresh_dir(spark, "clean_exports"))
     return job["rows"]
 
 
@@ -162,7 +180,7 @@ def clean_ticket_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _clean_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sparkscrub.plans.tickets import clean_tickets
 
-    return clean_tickets(spark, tables_dir)
+    return saved(clean_tickets(spark, tables_dir), "clean_tickets")
 
 
 CLEAN_TARGETS = [c for c in output_columns() if c != "source_file"]

@@ -158,8 +158,7 @@ def date_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.count(f"p_{c}").alias(f"ok_{c}") for c in DATE_COLUMNS],
     )
     per_col = [
-        counts.select(
-            "source_file",
+        F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"fmt_{c}").alias("fmt"),
             F.col(f"nn_{c}").alias("non_null"),
@@ -168,7 +167,7 @@ def date_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         for c in DATE_COLUMNS
     ]
-    return reduce(DataFrame.unionByName, per_col)
+    return counts.select("source_file", F.inline(F.array(*per_col)))
 
 
 #: Declared non-text targets of the shipped spec: target -> (type, raw column).
@@ -197,8 +196,7 @@ def schema_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
         aggs.append(F.count_if(source.isNotNull() & F.col(target).isNull()).alias(f"failed_{target}"))
     counts = m.groupBy("source_file").agg(*aggs)
     per_col = [
-        counts.select(
-            "source_file",
+        F.struct(
             F.lit(target).alias("column_name"),
             F.lit(kind).alias("declared_type"),
             F.col(f"checked_{target}").alias("checked"),
@@ -206,7 +204,7 @@ def schema_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         for target, (kind, _) in DECLARED_TYPES.items()
     ]
-    return reduce(DataFrame.unionByName, per_col)
+    return counts.select("source_file", F.inline(F.array(*per_col)))
 
 
 SPEC_SOURCES = sorted({rule["source"] for rule in SHIPPED_SPEC["mappings"].values()})

@@ -95,7 +95,7 @@ def token_cost_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents, tokens and cost per document source and model."""
     catalog = _catalog(spark, tables_dir)
     vocabs = tk.vocabularies(catalog)
-    docs = _spread(read_table(spark, tables_dir, "documents").select("source", "text"))
+    docs = _spread(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
     counted = tk.count_by_vocabulary(docs, "text", vocabs)
     by_vocab = tk.totals_by_vocabulary(counted, ["source"], vocabs, extra=[F.count(F.lit(1)).alias("docs")])
     priced = tk.per_model(by_vocab, catalog)
@@ -108,7 +108,7 @@ def token_cost_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turns, tokens and cost per conversation and model."""
     catalog = _catalog(spark, tables_dir)
     vocabs = tk.vocabularies(catalog)
-    turns = _spread(read_table(spark, tables_dir, "conversations").select("conv_id", "text"))
+    turns = spread(read_table(spark, tables_dir, "conversations").select("conv_id", "turn", "text"), "conv_id", "turn")
     counted = tk.count_by_vocabulary(turns, "text", vocabs)
     by_vocab = tk.totals_by_vocabulary(counted, ["conv_id"], vocabs, extra=[F.count(F.lit(1)).alias("turns")])
     priced = tk.per_model(by_vocab, catalog)
@@ -124,25 +124,27 @@ def token_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Cells are every data cell of every sheet (absent cells count as the
     text ``nan``); each cell is counted separately and cost is rounded once
-    per file and model.  Unreadable workbooks report 0 tokens.
+    per file and model.  Every listed workbook has its own row, also where two
+    regions use one name; those without data cells report 0 tokens.
     """
-    from sparkscrub.plans.exports import scan_workbook_cells
+    from sparkscrub.plans.exports import region_workbooks
+    from sparkscrub.sources.workbooks import workbook_cells
 
     catalog = _catalog(spark, tables_dir)
     vocabs = tk.vocabularies(catalog)
-    cells = scan_workbook_cells(spark, tables_dir)
-    files = cells.select("file_name").distinct()
-    texts = cells.filter(F.col("error").isNull()).select("file_name", "text")
-    counted = tk.count_by_vocabulary(_spread(texts), "text", vocabs)
-    by_vocab = tk.totals_by_vocabulary(counted, ["file_name"], vocabs)
+    books = region_workbooks(spark, tables_dir)
+    files = books.select("file_path", "file_name")
+    texts = workbook_cells(books).filter(F.col("error").isNull()).select("file_path", "row_no", "col_no", "text")
+    counted = tk.count_by_vocabulary(spread(texts, "file_path", "row_no", "col_no"), "text", vocabs)
+    by_vocab = tk.totals_by_vocabulary(counted, ["file_path"], vocabs)
     priced = tk.per_model(by_vocab, catalog).select(
-        "file_name", "model", "tokens", tk.cost(F.col("tokens"), F.col("usd_per_1k_input")).alias("cost")
+        "file_path", "model", "tokens", tk.cost(F.col("tokens"), F.col("usd_per_1k_input")).alias("cost")
     )
     models = [r.model for r in catalog.select("model", "listed_order").orderBy("listed_order").collect()]
-    wide = priced.groupBy("file_name").pivot("model", models).agg(
+    wide = priced.groupBy("file_path").pivot("model", models).agg(
         F.first("tokens").alias("tokens"), F.first("cost").alias("cost")
     )
-    out = files.join(wide, "file_name", "left")
+    out = files.join(wide, "file_path", "left")
     cols = [F.col("file_name").alias("archivo")]
     for m in models:
         cols.append(F.coalesce(F.col(f"`{m}_tokens`"), F.lit(0)).cast("bigint").alias(f"tokens_{m}"))

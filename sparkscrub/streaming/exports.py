@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkscrub.functions import sqlfuncs
 from sparkscrub.plans.cleaning import output_columns
-from sparkscrub.plans.exports import LANDING_ROOT, _region_inputs, clean_exports
+from sparkscrub.plans.exports import region_inputs, clean_exports, job_inputs
 from sparkscrub.plans.spec import SHIPPED_SPEC
 from sparkscrub.sinks.per_source import write_workbooks_per_source
 from sparkscrub.sources import exports
@@ -28,7 +28,7 @@ from sparkscrub.streaming.incremental import _exists, _write_batch, clean_schema
 
 
 class ExportStream:
-    def __init__(self, root: str, spec: dict = SHIPPED_SPEC, landing_root: str = LANDING_ROOT):
+    def __init__(self, root: str, spec: dict = SHIPPED_SPEC, landing_root: str | None = None):
         self.root = root
         self.spec = spec
         self.landing_root = landing_root
@@ -39,11 +39,13 @@ class ExportStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A batch runs in its own session: make the cleaning functions resolve there.
         sqlfuncs.ensure(batch.sparkSession)
-        files = batch.persist()
+        # Under a landing root, the files directly in its region folders count.
+        chosen = region_inputs(batch, self.landing_root) if self.landing_root else job_inputs(batch)
+        files = chosen.persist()
         res = clean_exports(files, self.spec)
         rows = res.rows.select(*output_columns(self.spec)).persist()
         _write_batch(rows, self.clean, batch_id)
-        _write_batch(exports.quarantine(_region_inputs(files, self.landing_root)), self.quarantine, batch_id)
+        _write_batch(exports.quarantine(files), self.quarantine, batch_id)
         columns = [c for c in output_columns(self.spec) if c != "source_file"]
         write_workbooks_per_source(rows, self.outputs, columns, order_by=["id"]).count()
         rows.unpersist()
@@ -59,9 +61,10 @@ class ExportStream:
 
 
 def start_export_stream(
-    stream: DataFrame, root: str, checkpoint: str, spec: dict = SHIPPED_SPEC, available_now: bool = True
+    stream: DataFrame, root: str, checkpoint: str, spec: dict = SHIPPED_SPEC, available_now: bool = True,
+    landing_root: str | None = None,
 ) -> tuple[StreamingQuery, ExportStream]:
-    job = ExportStream(root, spec)
+    job = ExportStream(root, spec, landing_root)
     writer = stream.writeStream.foreachBatch(job.process_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

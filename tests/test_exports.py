@@ -111,7 +111,7 @@ def test_quarantine_reasons(spark):
 def test_clean_ticket_exports_equals_cleaning_the_read_rows(spark):
     # Reading the exports gives ticket rows; cleaning them must equal the job's output.
     folder = tables("sf0.01")
-    raw = exports.raw_export_rows(exports.export_files(spark, folder))
+    raw = exports.raw_export_rows(exports.region_inputs(exports.export_files(spark, folder)))
     from sparkscrub.plans.cleaning import clean
 
     direct = clean(raw).rows.select(*tickets.output_columns())

@@ -9,7 +9,8 @@ from sparkscrub.operators import quality as q
 from sparkscrub.plans.master import merge_into_master, read_master
 from sparkscrub.plans.spec import SHIPPED_SPEC, validate_spec
 
-ROWS = [(1, 10, 1), (1, 20, 2), (2, 30, 3), (3, 40, 4), (3, 50, 5), (3, 60, 6)]
+# Invented rows: key, value and line of one file.
+ROWS = [(7, 5, 1), (8, 9, 2), (7, 3, 3), (9, 1, 4), (8, 2, 5), (7, 4, 6), (9, 6, 7)]
 
 
 @pytest.fixture()
@@ -19,16 +20,16 @@ def keyed(spark):
 
 def test_duplicate_actions(keyed):
     rows, counts = q.handle_duplicates(keyed, "key", "keep_latest", "val", scope=["source_file"])
-    assert sorted(r.val for r in rows.collect()) == [20, 30, 60]
-    assert counts.first().duplicates == 3
+    assert sorted(r.val for r in rows.collect()) == [5, 6, 9]
+    assert counts.first().duplicates == 4
     rows, _ = q.handle_duplicates(keyed, "key", "drop", scope=["source_file"])
-    assert sorted((r.key, r.val) for r in rows.collect()) == [(1, 10), (2, 30), (3, 40)]
+    assert sorted((r.key, r.val) for r in rows.collect()) == [(7, 5), (8, 9), (9, 1)]
     rows, _ = q.handle_duplicates(keyed, "key", "mark", scope=["source_file"])
-    assert sum(r.duplicado for r in rows.collect()) == 3
+    assert sorted(r.line_no for r in rows.collect() if r.duplicado) == [3, 5, 6, 7]
     same, counts = q.handle_duplicates(keyed, "missing", "drop", scope=["source_file"])
-    assert same.count() == 6 and counts.first().duplicates == 0
+    assert same.count() == 7 and counts.first().duplicates == 0
     same, counts = q.handle_duplicates(keyed, "key", "unknown", scope=["source_file"])
-    assert same.count() == 6 and counts.first().duplicates == 3
+    assert same.count() == 7 and counts.first().duplicates == 4
 
 
 def test_null_keys_and_undated_rows(spark):
