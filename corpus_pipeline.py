@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkscrub.llm.bpe import encode_documents
-from sparkscrub.llm.common import is_fold, saved
+from sparkscrub.llm.common import is_fold
 from sparkscrub.llm.decontaminate import without_leaks
 from sparkscrub.llm.line_templates import drop_recurring_lines
 from sparkscrub.llm.quality import fit_quality, keep_good
 from sparkscrub.llm.queries import THRESHOLD, VOCABULARY
 from sparkscrub.llm.simhash import near_duplicates
+from sparkscrub.session import saved
 from sparkscrub.sources.tables import read_table
 
 

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkscrub.session import fresh_dir
-
-
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` as two columns, ``id`` and ``text``, with NULL text as ''.
 
@@ -16,15 +13,6 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as a table in the cluster's shared folder and read
-    back: later steps reread it instead of computing it again, also after an
-    executor is lost."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold(id_col: str, folds: int) -> Column:
     """The fold, 0 to ``folds`` - 1, that an id falls in: CRC-32 of the id as
     text.  A NULL id has no fold."""

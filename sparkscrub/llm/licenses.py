@@ -82,7 +82,7 @@ SENTENCES: tuple[str, ...] = tuple(dict.fromkeys(s for _, sentences in RULES for
 
 #: Every known sentence has one of these, in lower or upper case, so texts
 #: without them have none.
-HINTS = ("icen", "ermission", "edistribut", "ublic domain", "erms of the")
+HINTS = ("icen", "ermission", "edistribut", "ublic domain", "erms of the", "arrant")
 
 
 def _bare(text: Column) -> Column:

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkscrub.llm.common import saved
-from sparkscrub.session import ship_package
+from sparkscrub.session import saved, ship_package
 
 #: Leading tokens that a line's path through the tree follows.
 LEADING = 2
@@ -109,7 +108,7 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", least_texts: i
 
     Every row stays, also one that loses all its lines and then has an empty
     text.  NULL texts stay NULL."""
-    drops = recurring_lines(docs, text_col, least_texts).select(F.col("text").alias("__text_hash"), F.col("lines").alias("__lines"))
+    drops = saved(recurring_lines(docs, text_col, least_texts), "dropped_lines").select(F.col("text").alias("__text_hash"), F.col("lines").alias("__lines"))
     rows = docs.withColumn("__text_hash", F.xxhash64(text_col)).join(drops, "__text_hash", "left")
     kept = F.expr(f"array_join(filter(split(`{text_col}`, '\\n'), (x, i) -> not array_contains(__lines, cast(i as long))), '\\n')")
     text = F.when(F.col("__lines").isNull() | F.col(text_col).isNull(), F.col(text_col)).otherwise(kept)

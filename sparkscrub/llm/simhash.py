@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkscrub.llm.common import id_and_text, saved
+from sparkscrub.llm.common import id_and_text
 from sparkscrub.llm.components import connected_components
-from sparkscrub.session import ship_package
+from sparkscrub.session import saved, ship_package
 
 BITS = 64
 
