@@ -11,7 +11,8 @@ import numpy as np
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1.0 / (1.0 + np.exp(-np.clip(x, -30, 30)))
+    with np.errstate(over="ignore"):  # exp gives infinity there, and the result is 0
+        return 1.0 / (1.0 + np.exp(-x))
 
 
 def step(x: np.ndarray, h: np.ndarray, u: np.ndarray, bias: np.ndarray) -> np.ndarray:
