@@ -98,14 +98,15 @@ class ItemFinder:
             for k, offset in places:
                 number, item, budget, masks = self.items[k]
                 start = last + 1 - length - offset
-                if found.get(k, (1,))[0] == 0 or start <= checked.get(k, -1 << 60):
+                if found.get(k, (1,))[0] == 0 or abs(start - checked.get(k, -1 << 60)) <= budget // 2:
                     continue
                 if text.startswith(item, max(start, 0)):
                     found[k] = (0, start)
                     continue
-                # One window covers every place within ``budget`` of this one.
-                first, end = max(0, start - budget), start + len(item) + 2 * budget
-                checked[k] = start + budget // 2
+                # The window also covers what hits up to half a budget away need.
+                reach = budget + budget // 2
+                first, end = max(0, start - reach), start + len(item) + reach
+                checked[k] = start
                 edits, stop = best_match(masks, len(item), text[first:end])
                 if edits <= budget and edits < found.get(k, (budget + 1,))[0]:
                     found[k] = (edits, max(0, first + stop - len(item)))

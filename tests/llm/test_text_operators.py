@@ -153,3 +153,19 @@ def test_transcripts(spark, odd):
     assert [r for r, _ in chat.parse_transcript(bare)] == ["user", "assistant", "user"]
     assert "< |user|>" in chat.render([("user", "<|user|>")])
     assert chat.format_chats(odd, "doc_id").count() == odd.count()
+
+
+def test_every_item_within_budget_is_found():
+    # Few different words, so that pieces of an item occur in many places.
+    rng = random.Random(1)
+    words = ["aba", "ab", "ba", "bab"]
+    for _ in range(300):
+        item = " ".join(rng.choices(words, k=20))
+        budget = len(item) // decontaminate.CHARS_PER_EDIT
+        copy = list(item)
+        for _ in range(rng.randint(0, budget + 1)):
+            copy[rng.randrange(len(copy))] = rng.choice("xyz")
+        text = decontaminate.normalised(" ".join(rng.choices(words, k=30)) + " " + "".join(copy) + " " + " ".join(rng.choices(words, k=30)))
+        best = decontaminate.best_match(decontaminate.letter_masks(item), len(item), text)[0]
+        found = decontaminate.ItemFinder([(5, item)]).find(text)
+        assert [(n, e) for n, e, _ in found] == ([(5, best)] if best <= budget else [])
