@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkscrub.functions.encoding import decode_text_file, reencode
 from sparkscrub.plans.cleaning import clean, nulls_from_tokens, output_columns
 from sparkscrub.plans.spec import SHIPPED_SPEC
 from sparkscrub.session import fresh_dir, saved
@@ -175,6 +176,31 @@ def clean_ticket_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job["rows"]
 
 
+def clean_spec_files(spark: SparkSession, files: DataFrame, spec: dict) -> DataFrame:
+    """The job on the folders and files of a listing that the spec names under
+    ``input_files``, written to its ``output.dir``.  Returns the cleaned rows
+    with ``output_name``, the file that each was written to."""
+    job = run_cleaning_job(spark, landing.select_inputs(files, spec["input_files"]), spec["output"]["dir"], spec)
+    names = job["manifest"].select("source_file", "output_name")
+    return job["rows"].join(names, "source_file").select(*output_columns(spec), "output_name")
+
+
+def recover_quarantined_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows of the CSV exports that are not UTF-8, with the encoding
+    each was read in: UTF-16 by its byte-order mark, else Windows-1252.  Bytes
+    that the encoding does not define are dropped; the text then goes through
+    the same job as any other export."""
+    selected = landing.select_inputs(export_files(spark, tables_dir), INPUT_PATHS, warn=False)
+    files = selected.where("reader = 'csv'").withColumn("encoding", decode_text_file("content")["encoding"])
+    marked = F.col("encoding").startswith("utf-16")
+    body = F.when(marked, F.expr("substring(content, 3)")).otherwise(F.col("content"))
+    files = files.where("encoding != 'utf-8'").withColumn("content", F.encode(reencode(body, F.col("encoding")), "UTF-8"))
+    files = saved(files, "recovered_exports")
+    job = run_cleaning_job(spark, files, fresh_dir(spark, "recovered_clean"))
+    encodings = files.select(F.col("file_path").alias("source_file"), "encoding")
+    return job["rows"].join(encodings, "source_file").select(*output_columns(), "encoding")
+
+
 # ---- writing cleaned tickets -------------------------------------------
 
 def _clean_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:

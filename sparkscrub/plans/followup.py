@@ -1,14 +1,29 @@
-"""Reports for following tickets up, and text for an older system."""
+"""Reports for following tickets up, and text for and from an older system."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkscrub.functions.encoding import reencode
+from sparkscrub.functions.text import normalize_text, strip_leading_zeros
 from sparkscrub.operators.mapping import TRANSFORMS, parse_inferred
-from sparkscrub.plans.cleaning import clean_ticket_rows, nulls_from_tokens
+from sparkscrub.operators.quality import apply_quality
+from sparkscrub.plans.cleaning import clean_ticket_rows, nulls_from_tokens, output_columns
+from sparkscrub.plans.master import MASTER_ORDER, master_from_clean_rows
 from sparkscrub.plans.spec import SHIPPED_SPEC
-from sparkscrub.plans.tickets import clean_tickets, ticket_rows
+from sparkscrub.plans.tickets import clean_tickets, clean_versions, ticket_rows
+from sparkscrub.session import saved
+from sparkscrub.sources.tables import read_table
+
+#: The id that exports give tickets without a number.
+PLACEHOLDER_ID = "0"
+
+#: The shipped quality rules with two more statuses and the first row per id.
+CHANGED_QUALITY = {
+    "duplicates": SHIPPED_SPEC["quality"]["duplicates"] | {"action": "drop"},
+    "allowed_values": {"estado": [*SHIPPED_SPEC["quality"]["allowed_values"]["estado"], "resuelto", "cancelado"]},
+}
 
 
 def _hours(later: str) -> Column:
@@ -64,3 +79,59 @@ def reencode_text_to_cp1252(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = nulls_from_tokens(ticket_rows(spark, tables_dir).select("source_file", "line_no", "raw_asunto", "raw_descripcion"))
     step = lambda c: TRANSFORMS["reencode"](F.col(c), to_enc="cp1252")
     return rows.select("source_file", "line_no", step("raw_asunto").alias("asunto"), step("raw_descripcion").alias("descripcion"))
+
+
+def ticket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of each ticket over all exports: a new one starts whenever its
+    queue, level, priority or status differs from the export before.
+
+    Exports are ordered as the master table ranks them, so the current version
+    is the master's.  Tickets without an id are left out.  An id has at most one
+    row per file, which bounds what a window holds."""
+    state = ["mesa_de_ayuda", "nivel", "prioridad", "estado"]
+    rows = clean_versions(spark, tables_dir).where(F.col("id") != PLACEHOLDER_ID)
+    by_age = Window.partitionBy("id").orderBy(F.col("fecha_creacion").asc_nulls_last(), *MASTER_ORDER)
+    now, before = F.struct(*state), F.lag(F.struct(*state)).over(by_age)
+    rows = rows.withColumn("starts", before.isNull() | ~now.eqNullSafe(before))
+    rows = rows.withColumn("version", F.sum(F.col("starts").cast("long")).over(by_age))
+    versions = rows.groupBy("id", "version", *state).agg(
+        F.max(F.when(F.col("starts"), F.col("fecha_creacion"))).alias("valid_from"), F.count("*").alias("reports")
+    )
+    in_turn = Window.partitionBy("id").orderBy("version")
+    return versions.select(
+        "id", "version", *state, "valid_from", F.lead("valid_from").over(in_turn).alias("valid_to"), "reports",
+        F.lead("version").over(in_turn).isNull().alias("is_current"),
+    )
+
+
+def attach_legacy_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every note of the older system with its cleaned ticket, if there is one.
+    Notes without a ticket number belong to no ticket."""
+    notes = read_table(spark, tables_dir, "legacy_notes").select(
+        "note_id", strip_leading_zeros(F.col("ticket_ref")).alias("id"), "created_at",
+        normalize_text(reencode(F.col("body"), F.col("encoding"))).alias("text"),
+    )
+    tickets = master_from_clean_rows(clean_versions(spark, tables_dir)).where(F.col("id") != PLACEHOLDER_ID)
+    tickets = tickets.select("id", F.lit(True).alias("found"), "mesa_de_ayuda", "estado", "fecha_creacion")
+    found = F.coalesce("found", F.lit(False)).alias("found")
+    return notes.join(tickets, "id", "left").select(
+        "note_id", "id", "created_at", "text", found, "mesa_de_ayuda", "estado", "fecha_creacion"
+    )
+
+
+def preview_spec_change(spark: SparkSession, tables_dir: str, changed: dict = CHANGED_QUALITY) -> DataFrame:
+    """The cleaned values that other quality rules would alter: a row per file,
+    ticket and column, with the value before and after.  Rows are mapped once
+    and both sets of rules applied to the result."""
+    mapped = saved(clean_ticket_rows(ticket_rows(spark, tables_dir)).mapped, "mapped_tickets")
+    columns = [c for c in output_columns() if c not in ("source_file", "id")]
+
+    def values(quality: dict, name: str) -> DataFrame:
+        rows = apply_quality(mapped, quality, ["source_file"]).rows
+        return rows.select("source_file", "id", F.struct(*[F.col(c).cast("string").alias(c) for c in columns]).alias(name))
+
+    old, new = values(SHIPPED_SPEC["quality"], "old"), values(changed, "new")
+    same_ticket = (old["source_file"] == new["source_file"]) & old["id"].eqNullSafe(new["id"])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("before"), F.col(f"new.{c}").alias("after")) for c in columns])
+    cells = old.join(new, same_ticket).select(old["source_file"], old["id"], F.inline(pairs))
+    return cells.where(~F.col("before").eqNullSafe(F.col("after")))

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from sparkscrub.operators import quality as q
 from sparkscrub.plans.cleaning import CleanResult, clean_ticket_rows, nulls_from_tokens, output_columns
+from sparkscrub.plans.master import merge_into_master, read_master
 from sparkscrub.plans.spec import SHIPPED_SPEC
 from sparkscrub.operators.partitioning import spread
+from sparkscrub.session import fresh_dir, saved
 from sparkscrub.sources.tables import read_table
 
 ALLOWED_ESTADO = SHIPPED_SPEC["quality"]["allowed_values"]["estado"]
@@ -68,13 +70,22 @@ def dedup_keep_latest_prefer_dated(spark: SparkSession, tables_dir: str) -> Data
     return _clean(spark, tables_dir, prefer_dated=True).rows.select(*output_columns())
 
 
+def clean_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned tickets of every file with what ranks the versions of one ticket."""
+    return _clean(spark, tables_dir, carry=("source_file", "line_no", "ingested_at")).rows
+
+
 def merge_ticket_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One master row per ticket id over all files: the latest version by
-    creation date, ties to the later ingestion, file name, then line."""
-    from sparkscrub.plans.master import master_from_clean_rows
-
-    res = _clean(spark, tables_dir, carry=("source_file", "line_no", "ingested_at"))
-    return master_from_clean_rows(res.rows).select(*output_columns())
+    creation date, ties to the later ingestion, file name, then line.
+
+    The files are merged into the stored master table in two batches, the
+    second replacing older versions that the first left there."""
+    master = fresh_dir(spark, "ticket_master")
+    rows = saved(clean_versions(spark, tables_dir), "ticket_versions")
+    for batch in range(2):
+        merge_into_master(spark, master, rows.where(F.pmod(F.xxhash64("source_file"), F.lit(2)) == batch))
+    return read_master(spark, master).select(*output_columns())
 
 
 def project_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:

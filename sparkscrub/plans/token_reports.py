@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkscrub.operators import tokens as tk
 from sparkscrub.operators.partitioning import spread
-from sparkscrub.plans.spec import RAW_COLUMNS
+from sparkscrub.plans.spec import CLEAN_COLUMNS, RAW_COLUMNS
 from sparkscrub.sources.tables import read_table
 
 
@@ -60,6 +60,27 @@ def token_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cleaning_token_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file and model: tokens and cost of the raw cells, of the
+    cleaned cells, and what cleaning saves."""
+    from sparkscrub.plans.tickets import clean_tickets
+
+    catalog = _catalog(spark, tables_dir)
+    vocabs = tk.vocabularies(catalog)
+    cells = tk.flatten_cells(clean_tickets(spark, tables_dir), ["source_file"], CLEAN_COLUMNS[1:])
+    by_vocab = tk.totals_by_vocabulary(tk.count_by_vocabulary(cells, "text", vocabs), ["source_file"], vocabs)
+    clean = tk.per_model(by_vocab, catalog).select(
+        "source_file", "model", F.col("tokens").alias("tokens_clean"),
+        tk.cost(F.col("tokens"), F.col("usd_per_1k_input")).alias("cost_clean"),
+    )
+    saving = lambda what: (F.col(f"{what}_raw") - F.col(f"{what}_clean"))
+    raw = token_cost(spark, tables_dir).withColumnsRenamed({"tokens": "tokens_raw", "cost_usd": "cost_raw"})
+    return raw.join(clean, ["source_file", "model"]).select(
+        "source_file", "model", "tokens_raw", "tokens_clean", saving("tokens").alias("tokens_saved"),
+        "cost_raw", "cost_clean", saving("cost").cast("decimal(18,2)").alias("cost_saved"),
+    )
+
+
 def token_totals_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells and tokens per raw ticket column and model, over all files."""
     catalog = _catalog(spark, tables_dir)
