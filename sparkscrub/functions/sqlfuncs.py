@@ -187,17 +187,30 @@ def _variables() -> dict[str, str]:
     }
 
 
-#: Sessions that have the functions: application and session of the JVM.
-_READY: set[tuple[str, int]] = set()
+_READY: set[tuple[int, int]] = set()
+
+
+def _ready(spark: SparkSession) -> bool:
+    """Whether the functions and their tables resolve in ``spark`` (a cloned
+    session, as a streaming batch gets, may have the functions but not the
+    variables)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.sql(f"SELECT {PREFIX}hard_third IS NULL, {PREFIX}parse_candidate('', NULL) IS NULL")
+    except AnalysisException:
+        return False
+    return True
 
 
 def ensure(spark: SparkSession | None = None) -> SparkSession:
     """Define the functions and their tables in ``spark`` (the active session
-    by default) unless this process did so before."""
+    by default) unless they already resolve there."""
     # The active session is per thread; fall back to the process's session.
     spark = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-    key = (spark.sparkContext.applicationId, spark._jsparkSession.hashCode())
-    if key in _READY:
+    key = (id(spark), id(spark._jsparkSession))
+    if key in _READY or _ready(spark):
+        _READY.add(key)
         return spark
     for name, value in _variables().items():
         spark.sql(f"DECLARE OR REPLACE VARIABLE {PREFIX}{name} STRING DEFAULT {sql_str(value)}")
