@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` as two columns, ``id`` and ``text``, with NULL text as ''.
 
