@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from sparkscrub.functions.encoding import decode_text_file, reencode
 from sparkscrub.plans.cleaning import clean, nulls_from_tokens, output_columns
-from sparkscrub.plans.spec import SHIPPED_SPEC
+from sparkscrub.plans.spec import SHIPPED_SPEC, TICKET_HEADERS
 from sparkscrub.session import fresh_dir, saved
 from sparkscrub.sinks import csv_out
 from sparkscrub.sinks.per_source import write_csv_per_source, write_workbooks_per_source
 from sparkscrub.sources import csv_files, exports, landing, workbooks
+from sparkscrub.sources.csv_folders import read_csv_folders
 from sparkscrub.sources.tables import read_table
 
 #: Where exports land, one folder per region.
@@ -137,6 +138,14 @@ def raw_export_rows(files: DataFrame, spec: dict = SHIPPED_SPEC) -> DataFrame:
     return nulls_from_tokens(wide, headers)
 
 
+def load_ticket_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Raw ticket rows of every CSV export in or below ``folders``, whatever
+    its delimiter, column order and size: ``file_path``, ``line_no`` and the raw
+    ticket columns, null tokens applied."""
+    rows = read_csv_folders(spark, folders, list(TICKET_HEADERS))
+    return nulls_from_tokens(rows.withColumnsRenamed(TICKET_HEADERS))
+
+
 def clean_exports(files: DataFrame, spec: dict = SHIPPED_SPEC):
     """The cleaning job over landing files; returns the clean result."""
     return clean(raw_export_rows(files, spec), spec)
