@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkscrub.llm.near_copies import near_copies
 from sparkscrub.session import saved, ship_package
 
 #: Leading tokens that a line's path through the tree follows.
@@ -54,8 +55,7 @@ def templates(line: str) -> list[int]:
 
 def _parsed(docs: DataFrame, text_col: str) -> DataFrame:
     """A row per line that has templates: ``text`` (hash of the whole text),
-    ``line`` (place in the text), ``words``, ``total`` (words of the text) and
-    ``keys`` (hashes of its templates)."""
+    ``line`` (place in the text) and ``keys`` (hashes of its templates)."""
     ship_package(docs.sparkSession)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,20 +64,17 @@ def _parsed(docs: DataFrame, text_col: str) -> DataFrame:
             keys: list[int] = []
             ends = [0]
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
-                lines = text.as_py().split("\n")
-                counts = [len(line.split()) for line in lines]
-                total = sum(counts)
-                for k, line in enumerate(lines):
-                    if counts[k] >= LEAST_WORDS:
-                        keys += templates(line)
+                for k, line in enumerate(text.as_py().split("\n")):
+                    if found := templates(line):
+                        keys += found
                         ends.append(len(keys))
-                        rows.append((key, k, counts[k], total))
-            columns = np.array(rows, np.int64).reshape(-1, 4).T
+                        rows.append((key, k))
+            columns = np.array(rows, np.int64).reshape(-1, 2).T
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(keys, np.uint64).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), lists], ["text", "line", "words", "total", "keys"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), lists], ["text", "line", "keys"])
 
     texts = docs.where(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(parse, "text long, line long, words long, total long, keys array<long>")
+    return texts.mapInArrow(parse, "text long, line long, keys array<long>")
 
 
 def recurring_lines(docs: DataFrame, text_col: str = "text", least_texts: int = 3) -> DataFrame:
@@ -85,21 +82,17 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", least_texts: int =
     ``lines`` (places of the lines, from 0).
 
     A line recurs if one of its templates occurs in at least ``least_texts``
-    different texts; exact copies of a text count once.  A text that shares
-    three quarters of its words or more with one other text is a version of
-    it, not a user of the same boilerplate: what they share stays, for
-    near-duplicate removal to decide on the whole document."""
+    texts that are not near copies of one another.  What only the versions of
+    one text share stays, for near-duplicate removal to decide on the whole
+    document."""
     lines = saved(_parsed(docs, text_col), "lines")
+    copies = saved(near_copies(docs, text_col), "near_copies").withColumnRenamed("node", "text")
     keys = lines.select("text", F.explode("keys").alias("key")).distinct()
-    recurring = keys.groupBy("key").agg(F.count("*").alias("texts"), F.min("text").alias("first"))
-    recurring = saved(recurring.where(F.col("texts") >= least_texts).select("key", "first"), "recurring_templates")
-    hits = lines.select("text", "line", "words", "total", F.explode("keys").alias("key")).join(recurring, "key")
-    hits = hits.groupBy("text", "line").agg(F.min("first").alias("first"), F.first("words").alias("words"), F.first("total").alias("total"))
-    shared = hits.groupBy("text", "first").agg(
-        F.collect_list("line").alias("lines"), F.sum("words").alias("words"), F.first("total").alias("total")
-    )
-    version = 4 * F.col("words") >= 3 * F.col("total")
-    return shared.where(~version).groupBy("text").agg(F.array_sort(F.flatten(F.collect_list("lines"))).alias("lines"))
+    keys = keys.join(copies, "text", "left").select(F.coalesce("root", "text").alias("group"), "key").distinct()
+    recurring = keys.groupBy("key").agg(F.count("*").alias("groups")).where(F.col("groups") >= least_texts)
+    recurring = saved(recurring.select("key"), "recurring_templates")
+    hits = lines.select("text", "line", F.explode("keys").alias("key")).join(recurring, "key", "left_semi")
+    return hits.groupBy("text").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame, text_col: str = "text", least_texts: int = 3) -> DataFrame:

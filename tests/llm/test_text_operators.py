@@ -121,6 +121,18 @@ def test_recurring_lines(spark, odd):
     assert line_templates.drop_recurring_lines(odd).count() == odd.count()
 
 
+def test_lines_shared_by_near_copies_only_stay(spark):
+    # Every copy has one more word, in one of three long lines.
+    lines = [prose(300 + k, 40) for k in range(3)]
+    texts = []
+    for k in range(12):
+        words = [line.split() for line in lines]
+        words[k % 3].insert(3 * k + 2, f"nuevo{k}")
+        texts.append("\n".join(map(" ".join, words)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()} == dict(enumerate(texts))
+
+
 def test_licenses(spark, odd):
     mit = " ".join(licenses.RULES[4][1]).replace(" of this software", "\nof this software")
     texts = ["Hola.\nLicensed under the Apache License, Version 2.0.\nFin", mit, "No licence here.", licenses.RULES[4][1][1], None]
