@@ -21,8 +21,9 @@ from sparkscrub.llm.sketch import resemblance
 from sparkscrub.session import saved, ship_package
 
 #: Share of common words from which two texts are near copies.  Texts that only
-#: quote one passage stay below it unless they hold almost nothing else.
-ALIKE = 0.8
+#: quote one passage stay below it unless they hold almost nothing else; so does
+#: the bare passage, which would otherwise link them all.
+ALIKE = 0.85
 
 #: Groups of hash functions, and functions in each.  Candidates agree in all
 #: functions of a group: 96 % of pairs that share three quarters of their word

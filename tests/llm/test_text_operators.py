@@ -133,6 +133,14 @@ def test_lines_shared_by_near_copies_only_stay(spark):
     assert {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()} == dict(enumerate(texts))
 
 
+def test_recurring_lines_go_from_short_documents(spark):
+    passage = prose(310, 60)
+    own = [prose(320 + k, 15) for k in range(6)]
+    texts = [f"{o}\n{passage}" for o in own] + [passage]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()} == dict(enumerate([*own, ""]))
+
+
 def test_licenses(spark, odd):
     mit = " ".join(licenses.RULES[4][1]).replace(" of this software", "\nof this software")
     texts = ["Hola.\nLicensed under the Apache License, Version 2.0.\nFin", mit, "No licence here.", licenses.RULES[4][1][1], None]
