@@ -18,44 +18,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkscrub.llm.near_copies import near_copies
+from sparkscrub.llm.near_copies import UNSPACED, near_copies, split_words
 from sparkscrub.session import saved, ship_package
 
 #: Leading tokens that a line's path through the tree follows.
 LEADING = 2
 #: Blocks of the remaining tokens, one of which may vary.
 BLOCKS = 4
-#: Shorter lines recur by chance and are never dropped.
+#: Lines of fewer different words are short: they recur by chance, so only their
+#: exact text counts, and more texts must have it.
 LEAST_WORDS = 5
+#: Letters that count as a word in scripts without spaces between words.
+LETTERS_A_WORD = 2
+#: Words that a template must fix, at least half of all its words.  Else lines
+#: with other contents, such as rows of numbers, would have one template.
+LEAST_FIXED = 4
+#: A short line recurs in so many times the texts that another line needs.
+SHORT_FACTOR = 4
 
 _DIGIT = re.compile(rb"[0-9]")
 _FIELD = re.compile(rb"[^ ]*[0-9][^ ]*")
+_LETTER = re.compile(r"[^\W\d_]")
 
 
-def templates(line: str) -> list[int]:
-    """Hashes of the templates that ``line`` has; none for short lines."""
+def is_short(line: str, words: list[bytes]) -> bool:
+    """Whether ``line``, split into ``words``, has too few different words."""
+    different = len(set(words))
+    if different >= LEAST_WORDS and not line.isascii() and (letters := len(UNSPACED.findall(line))):
+        different = min(different, len(words) - letters + letters // LETTERS_A_WORD)
+    return different < LEAST_WORDS
+
+
+def templates(line: str) -> tuple[list[int], bool]:
+    """Hashes of the templates that ``line`` has, and whether it is short.
+    Short lines without letters, such as brackets and numbers, have none."""
     from xxhash import xxh64_intdigest
 
-    words = line.encode().lower().split()
-    if len(words) < LEAST_WORDS:
-        return []
+    words = split_words(line)
+    if is_short(line, words):
+        return [], True
     squeezed = b" ".join(words)
+    path = b"%d " % len(words)
     if _DIGIT.search(squeezed):
+        exact = squeezed
         words = _FIELD.sub(b"*", squeezed).split(b" ")
         squeezed = b" ".join(words)
-    path = b"%d " % len(words)
+        if len(words) - words.count(b"*") < max(LEAST_FIXED, len(words) / 2):
+            return [xxh64_intdigest(path + exact)], False
     found = [xxh64_intdigest(path + squeezed)]
     rest = len(words) - LEADING
     if rest >= 2 * BLOCKS:
         for k in range(BLOCKS):
             start, end = LEADING + k * rest // BLOCKS, LEADING + (k + 1) * rest // BLOCKS
-            found.append(xxh64_intdigest(path + b" ".join(words[:start]) + b" * " + b" ".join(words[end:])))
-    return found
+            fixed = words[:start] + words[end:]
+            if len(fixed) - fixed.count(b"*") >= max(LEAST_FIXED, len(words) / 2):
+                found.append(xxh64_intdigest(path + b" ".join(words[:start]) + b" * " + b" ".join(words[end:])))
+    return found, False
 
 
 def _parsed(docs: DataFrame, text_col: str) -> DataFrame:
     """A row per line that has templates: ``text`` (hash of the whole text),
-    ``line`` (place in the text) and ``keys`` (hashes of its templates)."""
+    ``line`` (place in the text), ``short`` (1 for a short line, else 0) and
+    ``keys`` (hashes of its templates)."""
     ship_package(docs.sparkSession)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,16 +89,17 @@ def _parsed(docs: DataFrame, text_col: str) -> DataFrame:
             ends = [0]
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
                 for k, line in enumerate(text.as_py().split("\n")):
-                    if found := templates(line):
+                    found, short = templates(line)
+                    if found:
                         keys += found
                         ends.append(len(keys))
-                        rows.append((key, k))
-            columns = np.array(rows, np.int64).reshape(-1, 2).T
+                        rows.append((key, k, short))
+            columns = np.array(rows, np.int64).reshape(-1, 3).T
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(keys, np.uint64).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), lists], ["text", "line", "keys"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), lists], ["text", "line", "short", "keys"])
 
     texts = docs.where(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(parse, "text long, line long, keys array<long>")
+    return texts.mapInArrow(parse, "text long, line long, short long, keys array<long>")
 
 
 def recurring_lines(docs: DataFrame, text_col: str = "text", least_texts: int = 3) -> DataFrame:
@@ -82,14 +107,16 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", least_texts: int =
     ``lines`` (places of the lines, from 0).
 
     A line recurs if one of its templates occurs in at least ``least_texts``
-    texts that are not near copies of one another.  What only the versions of
+    texts that are not near copies of one another, for short lines in at least
+    ``SHORT_FACTOR`` times as many.  What only the versions of
     one text share stays, for near-duplicate removal to decide on the whole
     document."""
     lines = saved(_parsed(docs, text_col), "lines")
     copies = saved(near_copies(docs, text_col), "near_copies").withColumnRenamed("node", "text")
-    keys = lines.select("text", F.explode("keys").alias("key")).distinct()
-    keys = keys.join(copies, "text", "left").select(F.coalesce("root", "text").alias("group"), "key").distinct()
-    recurring = keys.groupBy("key").agg(F.count("*").alias("groups")).where(F.col("groups") >= least_texts)
+    keys = lines.select("text", "short", F.explode("keys").alias("key")).distinct()
+    keys = keys.join(copies, "text", "left").select(F.coalesce("root", "text").alias("group"), "short", "key").distinct()
+    least = F.when(F.col("short") == 1, SHORT_FACTOR * least_texts).otherwise(least_texts)
+    recurring = keys.groupBy("key", "short").agg(F.count("*").alias("groups")).where(F.col("groups") >= least)
     recurring = saved(recurring.select("key"), "recurring_templates")
     hits = lines.select("text", "line", F.explode("keys").alias("key")).join(recurring, "key", "left_semi")
     return hits.groupBy("text").agg(F.array_sort(F.collect_set("line")).alias("lines"))

@@ -41,14 +41,14 @@ _FACTORS = _rng.integers(0, 1 << 31, (BANDS * ROWS, 1)).astype(np.uint32) * np.u
 _MASKS = _rng.integers(0, 1 << 32, (BANDS * ROWS, 1)).astype(np.uint32)
 
 #: Letters of scripts that put no spaces between words.
-_UNSPACED = re.compile("[฀-໿က-႟ក-៿々぀-ヿ㐀-䶿一-鿿豈-﫿\U00020000-\U000323af]")
+UNSPACED = re.compile("[฀-໿က-႟ក-៿々぀-ヿ㐀-䶿一-鿿豈-﫿\U00020000-\U000323af]")
 
 
 def split_words(text: str) -> list[bytes]:
     """Words in lower case (A-Z).  In scripts without spaces between words,
     every letter is one."""
     if not text.isascii():
-        text = _UNSPACED.sub(r" \g<0> ", text)
+        text = UNSPACED.sub(r" \g<0> ", text)
     return text.encode().lower().split()
 
 

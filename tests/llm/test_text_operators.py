@@ -141,6 +141,14 @@ def test_recurring_lines_go_from_short_documents(spark):
     assert {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()} == dict(enumerate([*own, ""]))
 
 
+def test_rows_of_numbers_stay(spark):
+    row = lambda k: " ".join(str(1000 * k + 37 * n) for n in range(6))
+    texts = [f"{prose(330 + k, 30)}\n{row(k)}\nTotal {row(k + 50)}\n555 123 456 78 90 11" for k in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in line_templates.drop_recurring_lines(docs).collect():
+        assert r.dropped_lines == [3]  # the same numbers everywhere
+
+
 def test_licenses(spark, odd):
     mit = " ".join(licenses.RULES[4][1]).replace(" of this software", "\nof this software")
     texts = ["Hola.\nLicensed under the Apache License, Version 2.0.\nFin", mit, "No licence here.", licenses.RULES[4][1][1], None]
