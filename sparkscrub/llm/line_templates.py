@@ -56,7 +56,7 @@ def templates(line: str) -> tuple[list[int], bool]:
 
     words = split_words(line)
     if is_short(line, words):
-        return [], True
+        return ([xxh64_intdigest(b"short " + b" ".join(words))] if _LETTER.search(line) else []), True
     squeezed = b" ".join(words)
     path = b"%d " % len(words)
     if _DIGIT.search(squeezed):

@@ -149,6 +149,14 @@ def test_rows_of_numbers_stay(spark):
         assert r.dropped_lines == [3]  # the same numbers everywhere
 
 
+def test_short_and_unspaced_lines(spark):
+    passage = "本网站的所有内容均受版权保护未经许可不得转载"
+    texts = [f"{prose(340 + k, 30)}\nTodos los derechos reservados.\n}}\n\n" + (passage if k < 4 else "Fin" if k < 8 else "") for k in range(14)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in line_templates.drop_recurring_lines(docs).collect():
+        assert r.dropped_lines == ([1, 4] if r.doc_id < 4 else [1])
+
+
 def test_licenses(spark, odd):
     mit = " ".join(licenses.RULES[4][1]).replace(" of this software", "\nof this software")
     texts = ["Hola.\nLicensed under the Apache License, Version 2.0.\nFin", mit, "No licence here.", licenses.RULES[4][1][1], None]
