@@ -8,6 +8,8 @@ its rules.  All of it is column expressions over one row; nothing is shuffled.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,20 +84,25 @@ SENTENCES: tuple[str, ...] = tuple(dict.fromkeys(s for _, sentences in RULES for
 
 #: Every known sentence has one of these, in lower or upper case, so texts
 #: without them have none.
-HINTS = ("icen", "ermission", "edistribut", "ublic domain", "erms of the", "arrant")
+HINTS = ("icen", "ermission", "edistribut", "nencumbered", "arrant")
+
 
+#: The sentences as letters and digits in lower case, one space between words.
+_KNOWN = tuple(re.sub(r"[\W_]+", " ", s.lower()).strip() for s in SENTENCES)
 
-def _bare(text: Column) -> Column:
-    """Letters and digits in lower case, with one space between words."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+#: Any known sentence in text of that form, the longest at a place.  A notice
+#: does not count after "not", nor where it goes on with "or any later version".
+_ANY = (
+    "(?<![^ ])(?<!not )(?:" + "|".join(sorted(_KNOWN, key=len, reverse=True)) + ")(?![^ ])"
+    "(?! (?:of the license )?or (?:at your option )?(?:any )?(?:later|newer))"
+)
 
 
-def _identifiers(pieces: Column) -> Column:
-    """Identifiers of the known sentences among ``pieces``, in order, as text
-    with a space on either side of each."""
-    known = F.array(*(_bare(F.lit(s)) for s in SENTENCES))
-    places = F.filter(F.transform(pieces, lambda p: F.array_position(known, _bare(p))), lambda i: i > 0)
-    return F.concat(F.lit(" "), F.array_join(places.cast("array<string>"), "  "), F.lit(" "))
+def _identifiers(text: Column) -> Column:
+    """Identifiers of the known sentences in ``text``, in order."""
+    bare = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
+    known = F.array(*map(F.lit, _KNOWN))
+    return F.transform(F.regexp_extract_all(bare, F.lit(_ANY), F.lit(0)), lambda s: F.array_position(known, s).cast("int"))
 
 
 def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -103,32 +110,19 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     of the licences found, sorted; empty for none) and ``sentences`` (the
     identifiers of known sentences, in the order of the text).
 
-    Sentences are read in two ways: line by line, for notices on a line of
-    their own, and across line ends, for wrapped terms.  NULL and empty texts
-    have no licence."""
+    Sentences are found anywhere in the text, however its lines are wrapped or
+    marked as comments.  NULL and empty texts have no licence."""
     text = F.col("text")
-    by_line = F.split(text, "\n")
-    wrapped = F.split(F.regexp_replace(text, r"\s+", " "), r"(?<=[.:;]) ")
-    empty = F.lit("  ")
     hinted = F.lit(False)
     for hint in HINTS:
         hinted = hinted | text.contains(hint) | text.contains(hint.upper())
-    hinted = F.coalesce(hinted, F.lit(False))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select(
-        "id",
-        F.inline(F.array(F.struct(
-            F.when(hinted, _identifiers(by_line)).otherwise(empty).alias("lines"),
-            F.when(hinted, _identifiers(wrapped)).otherwise(empty).alias("flow"),
-        ))),
-    )
-    found = []
+    found = F.when(F.coalesce(hinted, F.lit(False)), _identifiers(text)).otherwise(F.array().cast("array<int>"))
+    # ``inline`` makes Spark search the text once, not once for each rule.
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select("id", F.inline(F.array(F.struct(found.alias("sentences")))))
+    order = F.concat(F.lit(" "), F.array_join(F.col("sentences").cast("array<string>"), "  "), F.lit(" "))
+    rows = rows.select("id", "sentences", F.inline(F.array(F.struct(order.alias("order")))))
+    names = []
     for name, sentences in RULES:
         rule = " " + "  ".join(str(SENTENCES.index(s) + 1) for s in sentences) + " "
-        found.append(F.when(F.col("lines").contains(rule) | F.col("flow").contains(rule), F.lit(name)))
-    numbers = lambda c: F.filter(F.split(F.trim(c), " +"), lambda s: s != "").cast("array<int>")
-    lines, flow = numbers(F.col("lines")), numbers(F.col("flow"))
-    return rows.select(
-        F.col("id").alias(id_col),
-        F.sort_array(F.array_distinct(F.array_compact(F.array(*found)))).alias("licenses"),
-        F.when(F.size(flow) >= F.size(lines), flow).otherwise(lines).alias("sentences"),
-    )
+        names.append(F.when(F.col("order").contains(rule), F.lit(name)))
+    return rows.select(F.col("id").alias(id_col), F.sort_array(F.array_distinct(F.array_compact(F.array(*names)))).alias("licenses"), "sentences")

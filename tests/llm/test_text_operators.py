@@ -167,6 +167,19 @@ def test_licenses(spark, odd):
     assert licenses.license_scan(odd).count() == odd.count()
 
 
+def test_licenses_in_wrapped_files(spark):
+    import textwrap
+
+    texts, names = [], []
+    for name, sentences in licenses.RULES:
+        body = textwrap.fill(" ".join(sentences), 60)
+        texts += [f"The {name} terms\n\nCopyright (c) 2020 Ana\n\n{body}\n\nMore text", textwrap.indent(body, " * ")]
+        names += [name, name]
+    texts += ["Licensed under the GNU General Public License, version 3, or any later version.", "It is not licensed under the MIT License."]
+    rows = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == [[n] for n in names] + [[], []]
+
+
 def test_sketches(spark, odd):
     a, b = prose(9, 400), prose(10, 400)
     df = spark.createDataFrame([(a, a[: len(a) // 2] + b[len(b) // 2 :], b, " ".join(a.split()[:200]))], "a string, mixed string, b string, half string")
