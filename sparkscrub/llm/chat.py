@@ -108,10 +108,11 @@ def parse_transcript(text: str) -> list[tuple[str, str]]:
                 counts = np.bincount(path[spoken == n] % 3, minlength=3) + 0.2
                 belief[n] = counts / counts.sum()
     turns: list[tuple[str, list[str]]] = []
-    for k, state in zip(filled, path):
+    for before, k, state in zip([-1, *filled], filled, path):
         if state >= 3:
-            turns.append((ROLES[state - 3], []))
-        turns[-1][1].append(rests[k])
+            turns.append((ROLES[state - 3], [rests[k]]))
+        else:  # blank lines within a turn belong to its text
+            turns[-1][1].extend(rests[before + 1 : k + 1])
     return [(role, "\n".join(parts).strip()) for role, parts in turns]
 
 

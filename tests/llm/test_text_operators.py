@@ -200,6 +200,8 @@ def test_transcripts(spark, odd):
     assert chat.parse_transcript(marked) == turns
     bare = "User: ¿Hay tren?\n\nSí, a las nueve.\n\nUser: Vale"  # the answer has no marker
     assert [r for r, _ in chat.parse_transcript(bare)] == ["user", "assistant", "user"]
+    code = "def f():\n    a = 1\n\n    return a"
+    assert chat.parse_transcript(f"User: Code?\nAssistant: Here:\n{code}\nUser: Thanks")[1] == ("assistant", f"Here:\n{code}")
     assert "< |user|>" in chat.render([("user", "<|user|>")])
     assert chat.format_chats(odd, "doc_id").count() == odd.count()
 
