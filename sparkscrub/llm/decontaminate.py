@@ -14,13 +14,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkscrub.llm.near_copies import UNSPACED
 from sparkscrub.session import ship_package
 
 #: One edit is allowed for every so many characters of an item.
 CHARS_PER_EDIT = 16
 
-#: Items with fewer characters are not looked for: they occur by chance.
-LEAST_CHARS = 32
+#: Items with fewer characters must occur without edits and as whole words.
+EDITED_CHARS = 32
 
 #: Items are matched in blocks of at most about this many characters each, so
 #: what a task holds does not grow with the benchmark.
@@ -71,13 +72,22 @@ def best_match(masks: dict[str, int], length: int, text: str) -> tuple[int, int]
     return best
 
 
+def is_whole(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` begins and ends between words."""
+    for k in (start, end):
+        around = text[max(k - 1, 0) : k + 1]
+        if 0 < k < len(text) and around.isalnum() and not UNSPACED.search(around):
+            return False
+    return True
+
+
 class ItemFinder:
     """Finds items, given as (number, normalised text), in texts."""
 
     def __init__(self, items: list[tuple[int, str]]):
         import ahocorasick
 
-        self.items = [(number, text, len(text) // CHARS_PER_EDIT, letter_masks(text)) for number, text in items]
+        self.items = [(number, text, len(text) // CHARS_PER_EDIT if len(text) >= EDITED_CHARS else 0, letter_masks(text)) for number, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text, budget, _) in enumerate(self.items):
             cuts = [i * len(text) // (budget + 1) for i in range(budget + 2)]
@@ -100,6 +110,10 @@ class ItemFinder:
                 start = last + 1 - length - offset
                 if found.get(k, (1,))[0] == 0 or abs(start - checked.get(k, -1 << 60)) <= budget // 2:
                     continue
+                if len(item) < EDITED_CHARS:
+                    if is_whole(text, start, last + 1):
+                        found[k] = (0, start)
+                    continue
                 if text.startswith(item, max(start, 0)):
                     found[k] = (0, start)
                     continue
@@ -120,7 +134,7 @@ def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple
     blocks = total // BLOCK_CHARS + 1
     for k in range(blocks):
         block = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k)
-        found = sorted((r.id, t) for r in block.collect() if len(t := normalised(r.text)) >= LEAST_CHARS)
+        found = sorted((r.id, t) for r in block.collect() if (t := normalised(r.text)))
         if found:
             yield found
 
@@ -141,8 +155,7 @@ def item_hits(items: DataFrame, text: Column, id_col: str = "item_id", text_col:
     """A column with the items of the benchmark ``items`` that ``text`` holds:
     an array of (``item``, ``edits``, ``start``), empty for none.
 
-    Items with fewer than ``LEAST_CHARS`` characters, NULL texts and rows
-    without an id are skipped."""
+    Items without text or without an id are skipped."""
     ship_package(items.sparkSession)
     send = items.sparkSession.sparkContext.broadcast
     columns = [_finder(send(block))(text) for block in _blocks(items, id_col, text_col)]

@@ -206,6 +206,12 @@ def test_transcripts(spark, odd):
     assert chat.format_chats(odd, "doc_id").count() == odd.count()
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "What is 2 + 2?"), (2, "Red sun"), (3, " ")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Q: what is 2 +\n2? Four"), (2, "tired sun, red sunset"), (3, "tired sun. A red sun.")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in decontaminate.leaks(docs, items).collect()) == [(1, 1, 0), (3, 2, 0)]
+
+
 def test_every_item_within_budget_is_found():
     # Few different words, so that pieces of an item occur in many places.
     rng = random.Random(1)
