@@ -36,7 +36,7 @@ PART_CHARS = 1 << 20
 REMEMBERED_WORDS = 300_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in vocabulary files."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in plain}
@@ -52,7 +52,7 @@ class ByteBpe:
         import ahocorasick
         import regex
 
-        letters = _byte_letters()
+        letters = byte_letters()
         model = spec["model"]
         self.bytes_of = {i: bytes(letters[c] for c in t) for t, i in model["vocab"].items() if all(c in letters for c in t)}
         self.special = {}

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkscrub.llm.alignment import alignment_scores
 from sparkscrub.llm.bpe import encode_documents
 from sparkscrub.llm.common import is_fold
 from sparkscrub.llm.decontaminate import leaks
@@ -18,6 +19,7 @@ from sparkscrub.llm.language_model import score_documents
 from sparkscrub.llm.licenses import license_scan
 from sparkscrub.llm.line_templates import drop_recurring_lines
 from sparkscrub.llm.quality import fit_quality, score_quality
+from sparkscrub.llm.sentence_pieces import encode_pieces
 from sparkscrub.llm.simhash import near_duplicates
 from sparkscrub.llm.toxicity import fit_toxicity, score_toxicity
 from sparkscrub.sources.tables import read_table
@@ -26,6 +28,7 @@ from sparkscrub.sources.tables import read_table
 THRESHOLD = 0.3
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _judged(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
@@ -47,6 +50,21 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizers_dir: str |
     return encode_documents(read_table(spark, tables_dir, "documents"), path, with_ids=False)
 
 
+def document_pieces(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
+    """Piece counts and digests of every document, encoded and decoded with the
+    SentencePiece model in ``tokenizers_dir`` (default: TOKENIZER_DIR)."""
+    path = os.path.join(tokenizers_dir or os.environ["TOKENIZER_DIR"], PIECES)
+    return encode_pieces(read_table(spark, tables_dir, "documents"), path, with_pieces=False)
+
+
+def document_alignment(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
+    """How the tokens of both vocabularies in ``tokenizers_dir`` (default:
+    TOKENIZER_DIR) line up in every document."""
+    folder = tokenizers_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, tables_dir, "documents")
+    return alignment_scores(docs, os.path.join(folder, VOCABULARY), os.path.join(folder, PIECES))
+
+
 def lines_without_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     return drop_recurring_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
