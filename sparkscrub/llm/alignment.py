@@ -14,13 +14,11 @@ part is aligned once per worker.
 from __future__ import annotations
 
 import hashlib
-from array import array
+import re
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +33,14 @@ REMEMBERED = 300_000
 #: More are joined by a shuffle.
 BROADCAST_PAIRS = 4_000_000
 
-_CUTS = regex.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\p{L})(?=[.,])")
-_UNCUT = regex.compile(r"[^▁]▁|\n|\p{L}[.,]")
+#: Stands for a space in pieces.
+SPACE = "▁"
+
+#: A word to put before a part of a text that cannot stand first.
+WORD = " a"
+
+_CUTS = re.compile(r"(?=[ \n.,])(?:(?<=\S)(?=\s\S)|(?<=[^\W\d_²])(?=[.,]))")
+_UNCUT = re.compile(r"[^▁]▁|\n|[^\W\d_²][.,]")
 
 
 class Aligner:
@@ -55,71 +59,74 @@ class Aligner:
         self.a_bytes = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.piece_size())]
-        self.single = [self.b.is_byte(i) for i in range(len(pieces))]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if one else p.replace("▁", " ").encode() for one, p in zip(self.single, pieces)]
+        self.single = np.array([self.b.is_byte(i) for i in range(len(pieces))])
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if one else p.replace(SPACE, " ").encode() for one, p in zip(self.single, pieces)]
         self.whole = any(map(_UNCUT.search, pieces))
-        self.remembered: dict[str, tuple] = {}
-
-    def _ends_a(self, text: str, encoding) -> list[int]:
-        """Byte at which each token of A ends."""
-        spans = encoding.offsets
-        if text.isascii():
-            return [end for _, end in spans]
-        at, ends = [0, *accumulate(len(c.encode()) for c in text)], []
-        for k, (token, (_, end)) in enumerate(zip(encoding.ids, spans)):
-            if k + 1 < len(spans) and spans[k + 1][0] < end:  # the next token goes on with this character
-                ends.append((ends[-1] if ends else 0) + len(self.a_bytes[token]))
-            else:
-                ends.append(at[end])
-        return ends
-
-    def _ends_b(self, pieces: list, shift: int) -> list[int]:
-        """Byte at which each piece of B ends."""
-        ends: list[int] = []
-        for piece in pieces:
-            if self.single[piece.id]:  # all bytes of a character but the last have no span
-                ends.append((ends[-1] if ends else 0) + 1)
-            else:
-                ends.append(piece.end + shift)
-        return ends
-
-    def _aligned(self, text: str, encoding, proto) -> tuple | None:
-        """Groups as text, packed links, packed byte lengths of the groups, and
-        numbers of tokens of A, of B and of groups.  None if the tokens do not
-        give the text back."""
-        spaced = text[0] == " "  # else B has a space and a line break before it
-        a, pieces = encoding.ids, proto.pieces[0 if spaced else 2 :]
-        b = [p.id for p in pieces]
+        self.a_length = np.array([len(self.a_bytes.get(i, b"")) for i in range(max(self.a_bytes) + 1)])
+        self.b_length = np.array(list(map(len, self.b_bytes)))
+        self.remembered: dict[str, tuple | None] = {}
+
+    def _aligned(self, parts: list[str]) -> list[tuple | None]:
+        """Each of ``parts``, which follow each other in a text that begins with a
+        space: groups as text, packed links, packed byte lengths of the groups, and
+        numbers of tokens of A, of B and of groups.  None for all if the tokens do
+        not give the text back."""
+        text = "".join(parts)
         data = text.encode()
+        encoding = self.a.encode(text, add_special_tokens=False)
+        pieces = self.b.encode(text[1:], return_type="proto").pieces
+        a, b = encoding.ids, [p.id for p in pieces]
         if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
-            return None
-        ends_a, ends_b = self._ends_a(text, encoding), self._ends_b(pieces, 1 if spaced else -1)
-        links, groups, lengths = [], [], []
-        i = j = first_i = first_j = last = 0
-        while i < len(a):
-            links += (a[i], b[j])
-            here, there = ends_a[i], ends_b[j]
-            i += here <= there
-            j += there <= here
-            if here == there:
-                groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-                lengths.append(here - last)
-                first_i, first_j, last = i, j, here
-        return ";".join(groups), array("i", links).tobytes(), array("q", lengths).tobytes(), len(a), len(b), len(groups)
+            return [None] * len(parts)
+        ids_a, ids_b = np.array(a), np.array(b)
+        spans = np.array(encoding.offsets)
+        starts = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+        ends_a = np.append(starts, len(data))[spans[:, 1]]
+        goes_on = np.append(spans[1:, 0] < spans[:-1, 1], False)  # the next token has the same character
+        ends_a = np.where(goes_on, np.cumsum(self.a_length[ids_a]), ends_a)
+        ends_b = np.array([p.end for p in pieces]) + 1
+        ends_b = np.where(self.single[ids_b], np.cumsum(self.b_length[ids_b]), ends_b)
+
+        ends = np.union1d(ends_a, ends_b)  # between two of them lies one link
+        links = np.stack([ids_a[np.searchsorted(ends_a, ends)], ids_b[np.searchsorted(ends_b, ends)]], axis=1).astype("<i4")
+        common = np.intersect1d(ends_a, ends_b)
+        lengths = np.diff(common, prepend=0).astype("<i8")
+        upto_a, upto_b = (np.searchsorted(e, common, "right").tolist() for e in (ends_a, ends_b))
+        names_a, names_b = list(map(str, a)), list(map(str, b))
+        groups = [",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m]) for i, j, k, m in zip([0, *upto_a], upto_a, [0, *upto_b], upto_b)]
+
+        part_ends = np.cumsum([len(part.encode()) for part in parts])
+        edges = []
+        for e in (common, ends, ends_a, ends_b):
+            upto = np.searchsorted(e, part_ends, "right").tolist()
+            edges += [[0, *upto], upto]
+        links, lengths = links.tobytes(), lengths.tobytes()
+        return [
+            (";".join(groups[g:h]), links[8 * k : 8 * m], lengths[8 * g : 8 * h], a_end - a_start, b_end - b_start, h - g)
+            for g, h, k, m, a_start, a_end, b_start, b_end in zip(*edges)
+        ]
+
+    def _remember(self, new: list[str]) -> None:
+        """Align ``new`` parts of texts, most of them as one text."""
+        # A part must follow what it can follow in a text: a word, or nothing.
+        placed = lambda part: [part] if part[0] == " " else [WORD, part]
+        row = [p for part in new if not part[-1].isspace() and SPACE not in part for p in placed(part)]
+        found = self._aligned(row) if row else []
+        self.remembered.update((part, result) for part, result in zip(row, found) if result)
+        for part in set(new).difference(self.remembered):
+            self.remembered[part] = self._aligned(placed(part))[-1]
 
     def align(self, text: str) -> list[tuple]:
         """The aligned parts of a text, in order; none if its tokens do not give
         it back."""
         text = " " + text
         parts = [text] if self.whole else _CUTS.split(text)
-        known = self.remembered
-        if new := list(set(parts).difference(known)):
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(parts))
-            protos = self.b.encode([part[1:] if part[0] == " " else "\n" + part for part in new], return_type="proto")
-            known.update(zip(new, map(self._aligned, new, self.a.encode_batch(new, add_special_tokens=False), protos)))
-        found = list(map(known.__getitem__, parts))
+        if new := set(parts).difference(self.remembered):
+            if len(self.remembered) > REMEMBERED:
+                self.remembered.clear()
+                new = set(parts)
+            self._remember(list(new))
+        found = list(map(self.remembered.__getitem__, parts))
         return [] if None in found else found
 
 
