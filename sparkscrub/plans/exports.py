@@ -17,7 +17,7 @@ from sparkscrub.plans.cleaning import clean, nulls_from_tokens, output_columns
 from sparkscrub.plans.spec import SHIPPED_SPEC, TICKET_HEADERS
 from sparkscrub.session import fresh_dir, saved
 from sparkscrub.sinks import csv_out
-from sparkscrub.sinks.per_source import write_csv_per_source, write_workbooks_per_source
+from sparkscrub.sinks.per_source import output_names, publish, published_files, write_csv_per_source, write_workbooks_per_source
 from sparkscrub.sources import csv_files, exports, landing, workbooks
 from sparkscrub.sources.csv_folders import read_csv_folders
 from sparkscrub.sources.tables import read_table
@@ -115,7 +115,8 @@ def scan_workbook_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _spec_headers(spec: dict) -> list[str]:
+def spec_headers(spec: dict) -> list[str]:
+    """The source headers that a spec reads."""
     return sorted({rule["source"] for rule in spec["mappings"].values()})
 
 
@@ -133,7 +134,7 @@ def job_inputs(files: DataFrame) -> DataFrame:
 def raw_export_rows(files: DataFrame, spec: dict = SHIPPED_SPEC) -> DataFrame:
     """Raw ticket rows of every readable export a run reads, cells named by
     header, null tokens applied."""
-    headers = _spec_headers(spec)
+    headers = spec_headers(spec)
     wide = exports.read_exports(job_inputs(files), headers)
     return nulls_from_tokens(wide, headers)
 
@@ -152,30 +153,52 @@ def clean_exports(files: DataFrame, spec: dict = SHIPPED_SPEC):
 
 
 def run_cleaning_job(spark: SparkSession, files: DataFrame, out_dir: str, spec: dict = SHIPPED_SPEC) -> dict:
-    """Clean every export and write one output per input file.
+    """Clean every export and publish one output per readable input file.
 
     Outputs are ``<stem>_clean.xlsx`` or ``<stem>_clean.csv`` (the spec's
-    ``output.format``; anything but ``xlsx`` means CSV).  Returns the clean
-    rows, the manifest of files written and the quarantined inputs, which are
-    also written to ``<out_dir>_quarantine``.  Files are cleaned once; outputs,
-    counts and result come from the stored rows.
+    ``output.format``; anything but ``xlsx`` means CSV); a file without data rows
+    gives one with only the header.  They appear in ``out_dir`` all at once, or not
+    at all if the job fails; equal output names stop it before it writes.
+
+    Returns the clean ``rows``, the ``manifest`` of outputs, ``inputs`` (each file
+    with its number of data rows or the reason why it cannot be read) and
+    ``quarantine``, the unreadable ones, also published in ``out_dir``.  Files are
+    read and cleaned once.
     """
-    files = job_inputs(files)
-    rows = saved(clean_exports(files, spec).rows.select(*output_columns(spec)), "clean_rows")
-    quarantined = out_dir.rstrip("/") + "_quarantine"
-    exports.quarantine(files).write.mode("overwrite").parquet(quarantined)
+    headers = spec_headers(spec)
+    scanned = saved(exports.scan_exports(job_inputs(files), headers), "export_rows")
+    inputs = exports.file_results(scanned)
     out = spec.get("output") or {}
-    suffix = out.get("suffix", "_clean")
+    as_workbook = out.get("format", "xlsx") == "xlsx"
+    readable = inputs.where("reason is null").select(F.col("file_path").alias("source_file"))
+    names = output_names(readable, out.get("suffix", "_clean"), ".xlsx" if as_workbook else ".csv")
+    cleaned = clean(nulls_from_tokens(exports.data_rows(scanned), headers), spec)
+    rows = saved(cleaned.rows.select(*output_columns(spec)), "clean_rows")
     columns = [c for c in output_columns(spec) if c != "source_file"]
-    if out.get("format", "xlsx") == "xlsx":
-        manifest = write_workbooks_per_source(
-            rows, out_dir, columns, suffix, out.get("sheet_name", "Sheet1"), order_by=["id"]
-        )
-    else:
-        manifest = write_csv_per_source(rows, out_dir, columns, suffix)
-    manifest = manifest.cache()
-    manifest.count()
-    return {"rows": rows, "manifest": manifest, "quarantine": spark.read.parquet(quarantined)}
+    quarantined = inputs.where("reason is not null").select("file_path", "reason")
+    manifest = publish(
+        rows, names, out_dir, columns, out.get("sheet_name", "Sheet1") if as_workbook else None,
+        order_by=["id"] if "id" in columns else None, lists={"quarantine": quarantined},
+    )
+    published = spark.read.parquet(f"{out_dir.rstrip('/')}/_quarantine")
+    return {"rows": rows, "manifest": manifest, "inputs": inputs, "quarantine": published}
+
+
+def publish_clean_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every file in the landing listing: published with its
+    output's name and numbers of rows, quarantined with a reason, or skipped.
+    Numbers of written rows are read back from the outputs."""
+    files = export_files(spark, tables_dir)
+    out_dir = fresh_dir(spark, "release")
+    job = run_cleaning_job(spark, region_inputs(files), out_dir)
+    written = published_files(job["manifest"], out_dir).withColumn("reader", F.lit("workbook"))
+    back = exports.file_results(exports.scan_exports(written, []))
+    back = back.select(F.col("file_path").alias("output_name"), F.col("records").alias("rows_out"))
+    outputs = job["manifest"].join(back, "output_name").select(F.col("source_file").alias("file_path"), "output_name", "rows_out")
+    status = F.when(F.col("taken").isNull(), "skipped").when(F.col("reason").isNull(), "published").otherwise("quarantined")
+    inputs = job["inputs"].withColumn("taken", F.lit(True))
+    rows = files.select("file_path").join(inputs, "file_path", "left").join(outputs, "file_path", "left")
+    return rows.select("file_path", status.alias("status"), "reason", "output_name", F.col("records").alias("rows_in"), "rows_out")
 
 
 def clean_ticket_exports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ The landing folder is watched as a stream of file rows (``file_path``,
 landing table replayed in ``modified_at`` order).  Each micro-batch reads and
 cleans the qualifying files it brings (cleaning is per file), writes their
 rows and the quarantine list to ``batch_id`` partitions with dynamic
-overwrite, and writes one output file per input.  A replayed batch rewrites
-the same partitions and outputs, so every file is cleaned and quarantined
-exactly once in the result, across stops and restarts.
+overwrite, and publishes one output file per readable input in a folder of the
+batch.  There each output lies under the full path of its input, so inputs of
+equal names never share one.  A replayed batch rewrites the same partitions and
+leaves outputs that are there, so every file is cleaned, published and
+quarantined exactly once in the result, across stops and restarts.
 """
 
 from __future__ import annotations
@@ -19,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkscrub.functions import sqlfuncs
-from sparkscrub.plans.cleaning import output_columns
-from sparkscrub.plans.exports import region_inputs, clean_exports, job_inputs
+from sparkscrub.plans.cleaning import clean, nulls_from_tokens, output_columns
+from sparkscrub.plans.exports import job_inputs, region_inputs, spec_headers
 from sparkscrub.plans.spec import SHIPPED_SPEC
-from sparkscrub.sinks.per_source import write_workbooks_per_source
+from sparkscrub.sinks.per_source import publish, stem
 from sparkscrub.sources import exports
 from sparkscrub.streaming.incremental import _exists, _write_batch, clean_schema
 
@@ -41,15 +43,21 @@ class ExportStream:
         sqlfuncs.ensure(batch.sparkSession)
         # Under a landing root, the files directly in its region folders count.
         chosen = region_inputs(batch, self.landing_root) if self.landing_root else job_inputs(batch)
-        files = chosen.persist()
-        res = clean_exports(files, self.spec)
-        rows = res.rows.select(*output_columns(self.spec)).persist()
+        headers = spec_headers(self.spec)
+        scanned = exports.scan_exports(chosen, headers).persist()
+        inputs = exports.file_results(scanned)
+        rows = clean(nulls_from_tokens(exports.data_rows(scanned), headers), self.spec).rows
+        rows = rows.select(*output_columns(self.spec)).persist()
         _write_batch(rows, self.clean, batch_id)
-        _write_batch(exports.quarantine(files), self.quarantine, batch_id)
-        columns = [c for c in output_columns(self.spec) if c != "source_file"]
-        write_workbooks_per_source(rows, self.outputs, columns, order_by=["id"]).count()
+        _write_batch(inputs.where("reason is not null").drop("records"), self.quarantine, batch_id)
+        outputs = os.path.join(self.outputs, f"batch_id={batch_id}")
+        if not _exists(batch.sparkSession, outputs):  # else an earlier attempt published all of them
+            sources = inputs.where("reason is null").select(F.col("file_path").alias("source_file"))
+            names = sources.withColumn("output_name", F.concat(F.ltrim("source_file", F.lit("/")), F.lit("/"), stem(), F.lit("_clean.xlsx")))
+            columns = [c for c in output_columns(self.spec) if c != "source_file"]
+            publish(rows, names, outputs, columns, "Sheet1", order_by=["id"])
         rows.unpersist()
-        files.unpersist()
+        scanned.unpersist()
 
     def current(self, spark: SparkSession) -> DataFrame:
         if not _exists(spark, self.clean):
