@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Tables of at most so many rows are sent to all executors.
+BROADCAST_ROWS = 2_000_000
+
+
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """``table``, to be sent to all executors if it has few enough rows; else
+    joins with it are shuffled."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` as two columns, ``id`` and ``text``, with NULL text as ''.

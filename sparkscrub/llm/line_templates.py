@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkscrub.llm.common import sent_if_small
 from sparkscrub.llm.near_copies import UNSPACED, near_copies, split_words
 from sparkscrub.session import saved, ship_package
 
@@ -113,12 +114,15 @@ def recurring_lines(docs: DataFrame, text_col: str = "text", least_texts: int =
     document."""
     lines = saved(_parsed(docs, text_col), "lines")
     copies = saved(near_copies(docs, text_col), "near_copies").withColumnRenamed("node", "text")
-    keys = lines.select("text", "short", F.explode("keys").alias("key")).distinct()
-    keys = keys.join(copies, "text", "left").select(F.coalesce("root", "text").alias("group"), "short", "key").distinct()
+    # Most templates have fewer lines than they need texts, and go at once.
     least = F.when(F.col("short") == 1, SHORT_FACTOR * least_texts).otherwise(least_texts)
-    recurring = keys.groupBy("key", "short").agg(F.count("*").alias("groups")).where(F.col("groups") >= least)
-    recurring = saved(recurring.select("key"), "recurring_templates")
-    hits = lines.select("text", "line", F.explode("keys").alias("key")).join(recurring, "key", "left_semi")
+    keys = lines.select("text", "line", "short", F.explode("keys").alias("key"))
+    often = saved(keys.groupBy("key", "short").count().where(F.col("count") >= least).select("key", "short"), "frequent_templates")
+    keys = saved(keys.join(sent_if_small(often), ["key", "short"], "left_semi"), "frequent_lines")
+    groups = keys.select("text", "short", "key").distinct().join(sent_if_small(copies), "text", "left")
+    groups = groups.select(F.coalesce("root", "text").alias("group"), "short", "key").distinct().groupBy("key", "short").count()
+    recurring = saved(groups.where(F.col("count") >= least).select("key", "short"), "recurring_templates")
+    hits = keys.join(sent_if_small(recurring), ["key", "short"], "left_semi")
     return hits.groupBy("text").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
@@ -128,10 +132,13 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", least_texts: i
 
     Every row stays, also one that loses all its lines and then has an empty
     text.  NULL texts stay NULL."""
-    drops = saved(recurring_lines(docs, text_col, least_texts), "dropped_lines").select(F.col("text").alias("__text_hash"), F.col("lines").alias("__lines"))
-    rows = docs.withColumn("__text_hash", F.xxhash64(text_col)).join(drops, "__text_hash", "left")
-    kept = F.expr(f"array_join(filter(split(`{text_col}`, '\\n'), (x, i) -> not array_contains(__lines, cast(i as long))), '\\n')")
-    text = F.when(F.col("__lines").isNull() | F.col(text_col).isNull(), F.col(text_col)).otherwise(kept)
-    dropped = F.when(F.col(text_col).isNull(), None).otherwise(F.col("__lines"))
-    columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "dropped_lines"]
+    # The text travels in a struct, so that no name of its columns can clash.
+    drops = saved(recurring_lines(docs, text_col, least_texts).select(F.struct("text").alias("hash"), "lines"), "dropped_lines")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.struct(F.xxhash64(f"`{text_col}`").alias("text")).alias("hash"))
+    rows = rows.join(sent_if_small(drops), "hash", "left")
+    text = F.col("row").getField(text_col)
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("lines", i.cast("long"))), "\n")
+    kept = F.when(F.col("lines").isNull() | text.isNull(), text).otherwise(kept)
+    dropped = F.when(text.isNotNull(), F.col("lines"))
+    columns = [(kept if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns if c != "dropped_lines"]
     return rows.select(*columns, F.coalesce(dropped, F.array().cast("array<long>")).alias("dropped_lines"))

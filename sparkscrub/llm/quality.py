@@ -183,5 +183,6 @@ def score_quality(docs: DataFrame, model: RuleModel, id_col: str = "doc_id", tex
 
 def keep_good(docs: DataFrame, model: RuleModel, threshold: float, text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, that score at least ``threshold``."""
-    stats = with_statistics(docs.withColumn("__text", F.coalesce(F.col(text_col), F.lit(""))), "__text")
-    return stats.where(model.probability() >= threshold).select(*docs.columns)
+    # The row travels in a struct, so that no name of its columns can clash.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+    return with_statistics(rows).where(model.probability() >= threshold).select(*(F.col("row").getField(c).alias(c) for c in docs.columns))
