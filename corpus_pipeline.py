@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkscrub.llm.bpe import encode_documents
-from sparkscrub.llm.common import is_fold
+from sparkscrub.llm.common import is_fold, sent_if_small
 from sparkscrub.llm.decontaminate import without_leaks
 from sparkscrub.llm.line_templates import drop_recurring_lines
 from sparkscrub.llm.quality import fit_quality, keep_good
@@ -41,10 +41,15 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """The document with the smallest id of each group of near-duplicates, and of
+    repeated rows only one.  Rows are told apart by their place in the stored
+    table ``docs``."""
+    place = F.monotonically_increasing_id().alias("place")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", place)
+    groups = near_duplicates(docs.select(order.alias("doc_id"), "text"))
+    others = saved(groups.where("doc_id <> component_id").select("doc_id.place"), "near_duplicates")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), place).join(sent_if_small(others), "place", "left_anti")
+    return rows.select("row.*")
 
 
 def not_in_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
