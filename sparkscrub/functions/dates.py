@@ -109,6 +109,15 @@ def parse_with_candidate(c: ColumnOrName, fmt: ColumnOrName) -> Column:
     return sqlfuncs.call("parse_candidate", as_text(c), f)
 
 
+def fitting_formats(c: ColumnOrName) -> Column:
+    """The strftime names of all candidate formats that parse the value: none,
+    one, or two where the text can be read with the month or the day first."""
+    first = candidate_format(c)
+    swapped = F.regexp_replace(first, "^%m(.)%d", "%d$1%m")
+    also = F.when((swapped != first) & parse_with_candidate(c, swapped).isNotNull(), swapped)
+    return F.array_compact(F.array(first, also))
+
+
 def parse_first_fit(c: ColumnOrName) -> Column:
     """Parse each value alone with the first candidate format that fits it."""
     return sqlfuncs.call("parse_candidate", as_text(c), F.lit(None).cast("string"))

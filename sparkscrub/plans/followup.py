@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkscrub.functions.dates import fitting_formats, parse_with_candidate, to_isoformat
 from sparkscrub.functions.encoding import reencode
 from sparkscrub.functions.text import normalize_text, strip_leading_zeros
+from sparkscrub.operators.joins import attach
 from sparkscrub.operators.mapping import TRANSFORMS, parse_inferred
 from sparkscrub.operators.quality import apply_quality
 from sparkscrub.plans.cleaning import clean_ticket_rows, nulls_from_tokens, output_columns
@@ -19,6 +21,16 @@ from sparkscrub.sources.tables import read_table
 #: The id that exports give tickets without a number.
 PLACEHOLDER_ID = "0"
 
+#: Date columns of cleaned tickets.
+DATE_TARGETS = ("fecha_creacion", "fecha_cierre", "fecha_solucion")
+
+#: Statuses of tickets that need no more work.
+FINISHED = ("cerrado", "resuelto", "cancelado")
+
+#: Two to this power is the number of registers in a summary of ids, for a
+#: standard error of 0.4 %.
+SKETCH_SIZE = 16
+
 #: The shipped quality rules with two more statuses and the first row per id.
 CHANGED_QUALITY = {
     "duplicates": SHIPPED_SPEC["quality"]["duplicates"] | {"action": "drop"},
@@ -57,14 +69,19 @@ def status_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy("mesa_de_ayuda", F.substring("fecha_creacion", 1, 7).alias("month"), "estado").agg(F.count("*").alias("tickets"))
 
 
+def export_month(path_col: str) -> Column:
+    """The month (``YYYY-MM``) in the name of an export file, or ''."""
+    name = F.regexp_extract(path_col, r"([^/]*)$", 1)
+    return F.regexp_extract(name, "_([0-9]{4}-(?:0[1-9]|1[0-2]))_", 1)
+
+
 def late_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export files with more than half of their tickets created before the
     month that the file name gives."""
     raw = ticket_rows(spark, tables_dir).select("source_file", "line_no", "raw_fecha_de_creacion").dropDuplicates(["source_file", "line_no"])
     raw = nulls_from_tokens(raw).withColumn("created", F.col("raw_fecha_de_creacion"))
     rows = parse_inferred(raw, ["created"], ("source_file",), "line_no")
-    name = F.regexp_extract("source_file", r"([^/]*)$", 1)
-    period = F.regexp_extract(name, "_([0-9]{4}-(?:0[1-9]|1[0-2]))_", 1)
+    period = export_month("source_file")
     begins = F.concat(period, F.lit("-01 00:00:00")).try_cast("timestamp_ntz")
     files = rows.where(period != "").groupBy("source_file", period.alias("period")).agg(
         F.count("raw_fecha_de_creacion").alias("filled_rows"), F.count_if(F.col("created") < begins).alias("early_rows")
@@ -135,3 +152,61 @@ def preview_spec_change(spark: SparkSession, tables_dir: str, changed: dict = CH
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("before"), F.col(f"new.{c}").alias("after")) for c in columns])
     cells = old.join(new, same_ticket).select(old["source_file"], old["id"], F.inline(pairs))
     return cells.where(~F.col("before").eqNullSafe(F.col("after")))
+
+
+def repair_misread_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates that the mapping misread or lost because it takes a file's format
+    from its first value, with the date that the file's prevailing format gives.
+
+    The prevailing format fits more of a file's date values than any other, all
+    date columns taken together.  Files where two fit equally many are left out."""
+    raw = {target: SHIPPED_SPEC["mappings"][target]["source"] for target in DATE_TARGETS}
+    mapped = clean_ticket_rows(ticket_rows(spark, tables_dir), carry=("source_file", "line_no", *raw.values())).mapped
+    cells = [F.struct(F.lit(t).alias("column_name"), F.col(f"`{raw[t]}`").alias("raw_value"), F.col(t).alias("before")) for t in DATE_TARGETS]
+    rows = mapped.select("source_file", "line_no", F.inline(F.array(*cells))).where("raw_value is not null")
+    rows = saved(rows.dropDuplicates(["source_file", "line_no", "column_name"]), "dates")
+    fits = rows.select("source_file", fitting_formats("raw_value").alias("fits"))
+    fits = fits.select("source_file", F.explode("fits").alias("fmt")).groupBy("source_file", "fmt").count()
+    ranked = fits.groupBy("source_file").agg(F.max("count").alias("most"), F.max_by("fmt", "count").alias("fmt"), F.array_sort(F.collect_list("count")).alias("counts"))
+    formats = ranked.where("get(counts, size(counts) - 2) is null or get(counts, size(counts) - 2) < most").select("source_file", "fmt")
+    rows = attach(rows, formats, ["source_file"], "inner").withColumn("after", to_isoformat(parse_with_candidate("raw_value", "fmt")))
+    rows = rows.where(F.col("after").isNotNull() & ~F.col("before").eqNullSafe(F.col("after")))
+    return rows.select("source_file", "line_no", "column_name", "raw_value", "before", "after", "fmt")
+
+
+def ticket_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A small summary per export file, from which the number of different ids in
+    any set of files can be estimated: ``source_file`` and ``ids``."""
+    rows = clean_ticket_rows(ticket_rows(spark, tables_dir)).mapped
+    named = F.when(F.col("id") != PLACEHOLDER_ID, F.col("id"))
+    return rows.groupBy("source_file").agg(F.hll_sketch_agg(named, F.lit(SKETCH_SIZE)).alias("ids"))
+
+
+def distinct_tickets_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month in the names of export files: the files, and about how many
+    different tickets they hold, alone and with all earlier files.  Answered from
+    a stored summary of each file."""
+    files = saved(ticket_sketches(spark, tables_dir), "ticket_sketches").withColumn("month", export_month("source_file"))
+    months = files.where("month <> ''").groupBy("month").agg(F.count("*").alias("files"), F.hll_union_agg("ids").alias("ids"))
+    months = saved(months, "month_sketches")  # a row per month, so few
+    onwards = Window.orderBy("month").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    parts = months.select("ids", F.collect_list("month").over(onwards).alias("later")).select("ids", F.explode("later").alias("month"))
+    to_date = parts.groupBy("month").agg(F.hll_sketch_estimate(F.hll_union_agg("ids")).cast("double").alias("tickets_to_date"))
+    return months.join(to_date, "month").select("month", "files", F.hll_sketch_estimate("ids").cast("double").alias("tickets"), "tickets_to_date")
+
+
+def open_tickets_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per help-desk queue and day: tickets opened, closed and open at its end.
+
+    Tickets that were finished without a closing date, or closed before they were
+    created, are left out, as their last day is unknown."""
+    quality = {k: v for k, v in SHIPPED_SPEC["quality"].items() if k != "allowed_values"}  # keeps the original status
+    rows = clean_ticket_rows(ticket_rows(spark, tables_dir), SHIPPED_SPEC | {"quality": quality}, carry=("source_file", "line_no", "ingested_at")).rows
+    opened, closed = (F.col(c).cast("timestamp_ntz") for c in ("fecha_creacion", "fecha_cierre"))
+    known = opened.isNotNull() & F.when(closed.isNull(), ~F.coalesce(F.col("estado").isin(*FINISHED), F.lit(False))).otherwise(closed >= opened)
+    tickets = master_from_clean_rows(rows).where((F.col("id") != PLACEHOLDER_ID) & known)
+    steps = F.array(F.struct(opened.cast("date").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")), F.struct(closed.cast("date").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))
+    days = tickets.select("mesa_de_ayuda", F.inline(steps)).where("day is not null")
+    days = days.groupBy("mesa_de_ayuda", "day").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    so_far = Window.partitionBy("mesa_de_ayuda").orderBy("day")
+    return days.select("*", F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("open_tickets"))

@@ -92,6 +92,21 @@ def token_totals_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tk.per_model(by_vocab, catalog).select("column_name", "model", "cells", "tokens")
 
 
+def repeated_text_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw ticket column and model: what sending a text only once would save,
+    where it recurs in the column.  Equal texts are counted first and tokenised
+    once."""
+    catalog = _catalog(spark, tables_dir)
+    vocabs = tk.vocabularies(catalog)
+    texts = ticket_cells(spark, tables_dir).groupBy("column_name", "text").agg(F.count("*").alias("cells"))
+    counted = tk.count_by_vocabulary(texts, "text", vocabs)
+    sums = [F.struct(F.lit(v).alias("vocabulary"), F.sum(F.col(f"tokens_{i}") * F.col("cells")).alias("tokens"), F.sum(f"tokens_{i}").alias("tokens_once")) for i, v in enumerate(vocabs)]
+    totals = counted.groupBy("column_name").agg(F.sum("cells").alias("cells"), F.count("*").alias("distinct_texts"), F.array(*sums).alias("sums"))
+    priced = tk.per_model(totals.select("column_name", "cells", "distinct_texts", F.inline("sums")), catalog)
+    saving = tk.cost(F.col("tokens") - F.col("tokens_once"), F.col("usd_per_1k_input"))
+    return priced.select("column_name", "model", "cells", "distinct_texts", "tokens", "tokens_once", saving.alias("cost_saved"))
+
+
 def token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document's text under every catalogue model."""
     catalog = _catalog(spark, tables_dir)
