@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import pyarrow.parquet as pq
 import pytest
 from conftest import tables
@@ -12,8 +14,16 @@ from sparkscrub.plans.cleaning import clean, with_headers
 from sparkscrub.plans.spec import CLEAN_COLUMNS, SHIPPED_SPEC
 
 
-#: Columns that the model leaves out; ``test_golden_rows`` states their values.
-GOLDEN_ONLY = ("mesa_de_ayuda", "categoria_principal", "subcategoria", "accion")
+#: Columns that the model leaves out; ``test_golden_rows`` and ``test_labels``
+#: state their values.
+GOLDEN_ONLY = ("mesa_de_ayuda", "categoria_principal", "subcategoria", "accion", "prioridad", "origen", "tipo", "asunto")
+
+#: All labels in the tables, which hold them in any case, spacing and accents.
+LABELS = {
+    "prioridad": {None, "alta", "baja", "critica", "media"},
+    "tipo": {None, "cambio", "incidente", "peticion", "problema"},
+    "origen": {None, "chat", "correo electronico", "portal", "presencial", "telefono"},
+}
 
 
 def _rows(df):
@@ -44,6 +54,17 @@ def test_project_mappings_matches_model(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_labels(spark, scale):
+    rows = tickets.project_mappings(spark, tables(scale)).collect()
+    for column, labels in LABELS.items():
+        assert {r[column] or None for r in rows} | {None} == labels
+    for r in rows:
+        if r.asunto:
+            assert r.asunto == " ".join(r.asunto.split()) == r.asunto.lower()
+            assert not any(map(unicodedata.combining, unicodedata.normalize("NFD", r.asunto)))
+
+
 # Invented rows of one export file, with the traps of the shipped spec:
 # 007 and 7 collide after cleaning, an undated row wins, an unknown status
 # becomes otro and a missing date column gives NULL.

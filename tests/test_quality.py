@@ -61,12 +61,14 @@ def test_mark_repeats_with_copies(spark):
 
 
 def test_allowed_values(spark):
-    df = spark.createDataFrame([("f", "a"), ("f", "b"), ("f", "x"), ("f", None), ("f", "otro"), ("f", "")], "source_file string, col string")
-    rows, counts = q.enforce_allowed_values(df, "col", ["a", "b", None], scope=["source_file"])
-    assert [r.col for r in rows.collect()] == ["a", "b", "otro", None, "otro", "otro"]
-    assert counts.first().replaced == 3
-    rows, counts = q.enforce_allowed_values(df, "missing", ["a"], scope=["source_file"])
-    assert rows.count() == 6
+    # Statuses made up for this test, in two files.
+    rows = [("norte", "cerrado"), ("norte", "CERRADO"), ("norte", "en espera"), ("sur", None), ("sur", "otro"), ("sur", "cerrado"), ("sur", " ")]
+    df = spark.createDataFrame(rows, "source_file string, estado string")
+    kept, counts = q.enforce_allowed_values(df, "estado", ["cerrado", None], scope=["source_file"])
+    assert [r.estado for r in kept.collect()] == ["cerrado", "otro", "otro", None, "otro", "cerrado", "otro"]
+    assert {r.source_file: r.replaced for r in counts.collect()} == {"norte": 2, "sur": 2}
+    untouched, _ = q.enforce_allowed_values(df, "prioridad", ["alta"], scope=["source_file"])
+    assert sorted(map(str, untouched.collect())) == sorted(map(str, df.collect()))
 
 
 def test_blank_strings_to_null(spark):

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from conftest import tables
 
 import model
+from sparkscrub.functions.text import normalize_text
 from sparkscrub.plans import columns, notes, reports, tickets
 
 SCALES = ["sf0.01", "odd"]
@@ -146,7 +148,7 @@ def test_group_reports(spark, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_status_reports(spark, scale):
     raw = load(scale)
-    status = [(r["source_file"], model.normalize_text(model.null_token(r["raw_estado"]))) for r in raw]
+    status = [(r["source_file"], model.status(model.null_token(r["raw_estado"]))) for r in raw]
     bad = [(f, s) for f, s in status if s is not None and s not in model.ALLOWED]
     got = {r["status"]: (r["rows"], r["files"]) for r in rows_of(reports.replaced_status_values(spark, tables(scale)))}
     assert got == {s: (sum(1 for _, x in bad if x == s), len({f for f, x in bad if x == s})) for s in {x for _, x in bad}}
@@ -204,17 +206,27 @@ def test_legacy_notes(spark, scale):
         [dict(n, ticket=model.strip_leading_zeros(n["ticket_ref"])) for n in notes_rows],
         lambda n: n["ticket"], lambda n: (n["created_at"], n["note_id"]),
     )
-    expected = {n["ticket"]: (n["note_id"], model.normalize_text(plain_decode(n["body"], n["encoding"]))) for n in best}
+    # Decoding is checked above, normalising in the tests of its function.
+    texts = spark.createDataFrame([(n["ticket"], n["note_id"], plain_decode(n["body"], n["encoding"])) for n in best], "ticket string, note_id long, text string")
+    expected = {r["ticket"]: (r["note_id"], r["text"]) for r in rows_of(texts.withColumn("text", normalize_text("text")))}
     got = {r["ticket"]: (r["note_id"], r["text"]) for r in rows_of(notes.clean_legacy_notes(spark, tables(scale)))}
     assert got == expected
 
 
+#: What normalising gives for the documents, whose only odd white space is plain.
+NORMALIZED_DOCUMENTS_SQL = r"""
+SELECT doc_id, strip_accents(lower(trim(regexp_replace(text, '\s+', ' ', 'g')))) AS norm,
+       strip_accents(trim(regexp_replace(text, '\s+', ' ', 'g'))) AS keep_case,
+       lower(trim(regexp_replace(text, '\s+', ' ', 'g'))) AS keep_accents,
+       strip_accents(lower(text)) AS no_trim
+FROM read_parquet(?)
+"""
+
+
 def test_documents_normalized(spark):
-    docs = load("sf0.01", "documents")
+    expected = duckdb.execute(NORMALIZED_DOCUMENTS_SQL, [f"{tables('sf0.01')}/documents.parquet"]).fetchall()
     got = {r["doc_id"]: r["norm"] for r in rows_of(columns.normalize_text(spark, tables("sf0.01")))}
-    assert got == {d["doc_id"]: model.normalize_text(d["text"]) for d in docs}
     opts = {r["doc_id"]: r for r in rows_of(columns.normalize_text_options(spark, tables("sf0.01")))}
-    for d in docs[:300]:
-        assert opts[d["doc_id"]]["keep_case"] == model.normalize_text(d["text"], lowercase=False)
-        assert opts[d["doc_id"]]["keep_accents"] == model.normalize_text(d["text"], strip_accents=False)
-        assert opts[d["doc_id"]]["no_trim"] == model.normalize_text(d["text"], trim=False)
+    assert len(expected) == len(got) == len(opts)
+    for k, norm, *others in expected:
+        assert got[k] == norm and [opts[k][c] for c in ("keep_case", "keep_accents", "no_trim")] == others
