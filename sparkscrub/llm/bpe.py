@@ -35,6 +35,9 @@ PART_CHARS = 1 << 20
 #: Encoded words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
 
+#: Pairs of tokens in the compatibility table before it starts afresh.
+REMEMBERED_PAIRS = 500_000
+
 
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in vocabulary files."""
@@ -102,6 +105,8 @@ class ByteBpe:
             return known
         known = self.compatible.get((before, token))
         if known is None:
+            if len(self.compatible) >= REMEMBERED_PAIRS:
+                self.compatible.clear()
             known = self.compatible[before, token] = self.merged(self.bytes_of[before] + self.bytes_of[token]) == [before, token]
         return known
 

@@ -27,7 +27,7 @@ EDITED_CHARS = 32
 #: what a task holds does not grow with the benchmark.
 BLOCK_CHARS = 1_000_000
 
-HIT = "array<struct<item: long, edits: int, start: int>>"
+HIT = "array<struct<item: string, edits: int, start: int>>"
 
 
 def normalised(text: str) -> str:
@@ -82,9 +82,9 @@ def is_whole(text: str, start: int, end: int) -> bool:
 
 
 class ItemFinder:
-    """Finds items, given as (number, normalised text), in texts."""
+    """Finds items, given as (id, normalised text), in texts."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[str, str]]):
         import ahocorasick
 
         self.items = [(number, text, len(text) // CHARS_PER_EDIT if len(text) >= EDITED_CHARS else 0, letter_masks(text)) for number, text in items]
@@ -98,8 +98,8 @@ class ItemFinder:
             self.pieces.add_word(piece, (len(piece), places))
         self.pieces.make_automaton()
 
-    def find(self, text: str) -> list[tuple[int, int, int]]:
-        """Item number, edits and start (in the normalised text) of the best
+    def find(self, text: str) -> list[tuple[str, int, int]]:
+        """Item id, edits and start (in the normalised text) of the best
         place of each item found in ``text``."""
         text = normalised(text)
         found: dict[int, tuple[int, int]] = {}
@@ -127,9 +127,9 @@ class ItemFinder:
         return [(self.items[k][0], edits, start) for k, (edits, start) in sorted(found.items())]
 
 
-def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
+def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[str, str]]]:
     """The benchmark's items in blocks of bounded size."""
-    rows = items.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna().distinct()
+    rows = items.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).dropna().distinct()
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // BLOCK_CHARS + 1
     for k in range(blocks):
@@ -153,7 +153,7 @@ def _finder(block):
 
 def item_hits(items: DataFrame, text: Column, id_col: str = "item_id", text_col: str = "text") -> Column:
     """A column with the items of the benchmark ``items`` that ``text`` holds:
-    an array of (``item``, ``edits``, ``start``), empty for none.
+    an array of (``item``, its id as text, ``edits``, ``start``), empty for none.
 
     Items without text or without an id are skipped."""
     ship_package(items.sparkSession)
@@ -168,7 +168,7 @@ def leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: s
     (its place in the text after lower-casing and squeezing white space).
     Repeated documents give repeated rows; empty and NULL texts give none."""
     hits = docs.select(F.col(id_col).alias("id"), F.explode(item_hits(items, F.col(text_col))).alias("hit"))
-    return hits.select(F.col("id").alias(id_col), F.col("hit.item").alias("item_id"), "hit.edits", "hit.start")
+    return hits.select(F.col("id").alias(id_col), F.col("hit.item").cast(items.schema["item_id"].dataType).alias("item_id"), "hit.edits", "hit.start")
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:

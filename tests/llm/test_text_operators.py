@@ -46,6 +46,23 @@ def test_bpe_equals_the_tokenizers_library(spark, odd):
         assert codec.encode(text) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_bpe_with_a_full_table_of_pairs(monkeypatch):
+    with open(VOCABULARY, encoding="utf-8") as fh:
+        codec = bpe.ByteBpe(json.load(fh))
+    expected = codec.encode(prose(5, 200))
+    monkeypatch.setattr(bpe, "REMEMBERED_PAIRS", 3)
+    codec.words.clear()
+    codec.compatible.clear()
+    assert codec.encode(prose(5, 200)) == expected and len(codec.compatible) <= 3
+
+
+def test_benchmark_items_with_text_ids(spark):
+    items = spark.createDataFrame([("q-1", prose(61, 20)), (None, prose(62, 20))], "item_id string, text string")
+    docs = spark.createDataFrame([(1, f"x {prose(61, 20)} y"), (2, "otro")], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id, r.edits) for r in decontaminate.leaks(docs, items).collect()] == [(1, "q-1", 0)]
+    assert [r.doc_id for r in decontaminate.without_leaks(docs, items).collect()] == [2]
+
+
 def edit_distance(pattern: str, text: str) -> int:
     """Fewest edits between the pattern and any stretch of the text."""
     row = list(range(len(pattern) + 1))
