@@ -39,6 +39,7 @@ SPACE = "▁"
 #: A word to put before a part of a text that cannot stand first.
 WORD = " a"
 
+# Where texts may be cut, and pieces of B that forbid it.
 _CUTS = re.compile(r"(?=[ \n.,])(?:(?<=\S)(?=\s\S)|(?<=[^\W\d_²])(?=[.,]))")
 _UNCUT = re.compile(r"[^▁]▁|\n|[^\W\d_²][.,]")
 
