@@ -26,41 +26,52 @@ def step(x: np.ndarray, h: np.ndarray, u: np.ndarray, bias: np.ndarray) -> np.nd
     return candidate + update * (h - candidate)
 
 
-def forward(x: np.ndarray, h: np.ndarray, u: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, list]:
+def forward(x: np.ndarray, h: np.ndarray, u: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, tuple]:
     """States after each step ``(T, B, H)``, and what :func:`backward` needs."""
-    size, states, kept = h.shape[1], [], []
-    for xt in x:
-        s = h @ u + bias
-        gates = sigmoid(xt[:, : 2 * size] + s[:, : 2 * size])
-        update, reset = gates[:, :size], gates[:, size:]
-        candidate = np.tanh(xt[:, 2 * size :] + reset * s[:, 2 * size :])
-        kept.append((h, update, reset, candidate, s[:, 2 * size :]))
-        h = candidate + update * (h - candidate)
-        states.append(h)
-    return np.stack(states), kept
-
-
-def backward(dstates: np.ndarray, kept: list, u: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    size = h.shape[1]
+    states = np.concatenate([h[None], np.empty((len(x), *h.shape), h.dtype)])
+    gates, candidates, carried = np.empty((len(x), len(h), 2 * size), h.dtype), np.empty_like(states[1:]), np.empty_like(states[1:])
+    for t, xt in enumerate(x):
+        h = states[t]
+        s = h @ u
+        s += bias
+        gates[t] = sigmoid(xt[:, : 2 * size] + s[:, : 2 * size])
+        carried[t] = s[:, 2 * size :]
+        candidate = np.tanh(xt[:, 2 * size :] + gates[t, :, size:] * carried[t], out=candidates[t])
+        states[t + 1] = candidate + gates[t, :, :size] * (h - candidate)
+    return states[1:], (states[:-1], gates, candidates, carried)
+
+
+def backward(dstates: np.ndarray, kept: tuple, u: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Gradients of the projected input, of ``u`` and of ``bias``, given those
     of the states.  Gradients stop at the window's first step."""
-    du, dbias = np.zeros_like(u), np.zeros(u.shape[1], u.dtype)
-    dx, dh = [], np.zeros_like(dstates[0])
-    for (h, update, reset, candidate, s), up in zip(reversed(kept), dstates[::-1]):
-        dh = dh + up
-        dcand = dh * (1 - update) * (1 - candidate**2)
-        dupdate = dh * (h - candidate) * update * (1 - update)
-        dreset = dcand * s * reset * (1 - reset)
-        dx.append(np.concatenate([dupdate, dreset, dcand], axis=1))
-        ds = np.concatenate([dupdate, dreset, dcand * reset], axis=1)
-        du += h.T @ ds
-        dbias += ds.sum(0)
-        dh = dh * update + ds @ u.T
-    return np.stack(dx[::-1]), du, dbias
+    before, gates, candidates, carried = kept
+    size = before.shape[2]
+    update, reset = gates[:, :, :size], gates[:, :, size:]
+    # What each gate's gradient is for a gradient of one in the state after it.
+    to_candidate = (1 - update) * (1 - candidates**2)
+    slopes = np.concatenate([(before - candidates) * update * (1 - update), to_candidate * carried * reset * (1 - reset), to_candidate * reset], axis=2)
+    ds, dh, back = np.empty_like(slopes), np.zeros_like(dstates[0]), np.ascontiguousarray(u.T)
+    dx = np.empty_like(slopes)
+    for t in range(len(dstates) - 1, -1, -1):
+        dh += dstates[t]
+        np.multiply(slopes[t].reshape(-1, 3, size), dh[:, None], out=ds[t].reshape(-1, 3, size))
+        np.multiply(to_candidate[t], dh, out=dx[t, :, 2 * size :])
+        dh *= update[t]
+        dh += ds[t] @ back
+    dx[:, :, : 2 * size] = ds[:, :, : 2 * size]
+    flat = ds.reshape(-1, 3 * size)
+    return dx, before.reshape(-1, size).T @ flat, flat.sum(0)
 
 
 def sum_rows(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """``(count, width)``: the sums of ``values`` that belong to each row."""
-    return np.stack([np.bincount(rows, column, count) for column in values.T], axis=1).astype(np.float32)
+    found = np.zeros((count, values.shape[1]), np.float32)
+    order = np.argsort(rows, kind="stable")
+    if len(order):
+        firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        found[rows[order[firsts]]] = np.add.reduceat(values[order], firsts)
+    return found
 
 
 class Adam:

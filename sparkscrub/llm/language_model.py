@@ -8,8 +8,11 @@ classed by their last letters, and within such a class a word's share follows
 from its count in the corpus, so that words of any rarity, and unseen ones,
 have a probability.
 
-Word counts are taken over all training documents.  The recurrent weights are
-fitted in numpy, by truncated backpropagation, on a bounded sample of them.
+Word counts are taken over all training documents, and the recurrent weights are
+fitted to all of them by truncated backpropagation.  That goes by rounds.  In each
+round every task fits a copy of the weights to its own documents, and the copies
+are averaged.  An average of many copies needs a good start, so the first round is
+one task with few documents, and later rounds grow until none are left.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkscrub.llm import gru
-from sparkscrub.llm.common import id_and_text
 from sparkscrub.session import saved, ship_package
 
 HIDDEN = 24
@@ -39,6 +42,13 @@ COMMON = 50_000
 #: Steps that errors are carried back.
 WINDOW = 24
 
+#: Tokens in the first round of fitting; how much more each later round has, and
+#: by how many more tasks it is fitted.
+FIRST_ROUND, MORE_TOKENS, MORE_TASKS = 1_000_000, 16, 8
+
+#: Tokens that a task fits the weights to at once.
+FITTED_AT_ONCE = 2_000_000
+
 #: The token that ends a document; no word can be equal to it.
 END = b"\n"
 
@@ -114,6 +124,16 @@ class LanguageNet:
             "words": normal(HEAD_CLASSES, HIDDEN + 1, CLASS_WORDS),
         }
 
+    def packed(self) -> bytes:
+        return b"".join(weights.tobytes() for weights in self.p.values())
+
+    def unpack(self, data: bytes) -> None:
+        """Take over weights from :meth:`packed`."""
+        flat, start = np.frombuffer(data, np.float32), 0
+        for name, weights in self.p.items():
+            self.p[name] = flat[start : start + weights.size].reshape(weights.shape).copy()
+            start += weights.size
+
     @staticmethod
     def split(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Class and place within it of input symbols; tail words have place 0."""
@@ -126,68 +146,72 @@ class LanguageNet:
         ones = np.hstack([states, np.ones((len(states), 1), np.float32)])
         classes, places = self.split(targets)
         found = np.empty(len(targets), np.float32)
+        d_ones = np.empty_like(ones) if grads is not None else None
+        if grads is not None:
+            grads["classes"], grads["words"] = np.zeros_like(self.p["classes"]), np.zeros_like(self.p["words"])
         small = np.abs(self.p["classes"]).sum(0).max() < 60  # states lie within -1 and 1, so exp cannot overflow
-        for k in range(0, len(targets), 4096):  # parts that fit the processor's cache
-            part = slice(k, k + 4096)
+        share = np.float32(1 / max(len(targets), 1))
+        for k in range(0, len(targets), 1024):  # parts that fit the processor's cache
+            part = slice(k, k + 1024)
             logits = ones[part] @ self.p["classes"]
             if not small:
                 logits -= logits.max(1, keepdims=True)
-            exp = np.exp(logits)
-            found[part] = logits[np.arange(len(exp)), classes[part]] - np.log(exp @ np.ones(CLASSES, np.float32))
-        d_states = None
-        if grads is not None:
-            rows = np.arange(len(targets))
-            logits = ones @ self.p["classes"]
-            d = np.exp(logits - logits[rows, classes][:, None] + found[:, None])
-            d[rows, classes] -= 1
-            d /= len(rows)
-            grads["classes"] = ones.T @ d
-            grads["words"] = np.zeros_like(self.p["words"])
-            d_states = d @ self.p["classes"].T
-        order = np.argsort(classes, kind="stable")
+            place = (np.arange(len(logits)), classes[part])
+            right = logits[place]
+            exp = np.exp(logits, out=logits)
+            total = exp @ np.ones(CLASSES, np.float32)
+            found[part] = right - np.log(total)
+            if grads is not None:
+                exp *= (share / total)[:, None]
+                exp[place] -= share
+                grads["classes"] += ones[part].T @ exp
+                d_ones[part] = exp @ self.p["classes"].T
+        order = np.argsort(classes.astype(np.int8), kind="stable")
         edges = np.searchsorted(classes[order], np.arange(HEAD_CLASSES + 1))
         for c in range(HEAD_CLASSES):
             mine = order[edges[c] : edges[c + 1]]
             if len(mine):
-                logits = ones[mine] @ self.p["words"][c]
+                own = ones[mine]
+                logits = own @ self.p["words"][c]
                 logits -= logits.max(1, keepdims=True)
-                exp = np.exp(logits)
-                total = exp.sum(1)
                 place = (np.arange(len(mine)), places[mine])
-                found[mine] += logits[place] - np.log(total)
+                right = logits[place]
+                exp = np.exp(logits, out=logits)
+                total = exp.sum(1)
+                found[mine] += right - np.log(total)
                 if grads is not None:
-                    d = exp / total[:, None]
-                    d[place] -= 1
-                    d /= len(targets)
-                    grads["words"][c] = ones[mine].T @ d
-                    d_states[mine] += d @ self.p["words"][c].T
+                    exp *= (share / total)[:, None]
+                    exp[place] -= share
+                    grads["words"][c] = own.T @ exp
+                    d_ones[mine] += exp @ self.p["words"][c].T
         if grads is not None:
-            grads["states"] = d_states[:, :-1]
+            grads["states"] = d_ones[:, :-1]
         return found
 
-    def train(self, documents: list[np.ndarray], passes: int, streams: int = 64, seed: int = 0) -> None:
-        """Truncated backpropagation: documents lie end to end in ``streams``
-        that are read side by side, the state carried from window to window."""
-        adam, rng = gru.Adam(self.p, 0.01), np.random.default_rng(seed)
-        passes = passes if documents else 0
-        for n in range(passes):
+    def train(self, documents: list[np.ndarray], passes: int, rate: float = 0.01, seed: int = 0) -> None:
+        """Truncated backpropagation: documents lie end to end in streams that
+        are read side by side, the state carried from window to window."""
+        adam, rng = gru.Adam(self.p, rate), np.random.default_rng(seed)
+        # Wide steps cost less for each token, but few tokens need many steps.
+        streams = min(max(sum(map(len, documents)) // (200 * WINDOW), 16), 256)
+        for _ in range(passes if documents else 0):
             flat = np.concatenate([documents[k] for k in rng.permutation(len(documents))])
-            steps = len(flat) // streams
+            steps = -(-len(flat) // streams)
             if steps < 2:
                 streams, steps = 1, len(flat)
-            table = flat[: streams * steps].reshape(streams, steps).T
-            state = np.zeros((streams, HIDDEN), np.float32)
-            for at in range(0, steps - 1, WINDOW):
-                inputs = table[at : at + WINDOW]
-                inputs = inputs[: min(len(inputs), steps - 1 - at)]
-                targets = table[at + 1 : at + 1 + len(inputs)]
+            # The last stream is filled up from the first, so that no token is left out.
+            table = np.resize(flat, streams * steps).reshape(streams, steps).T
+            state, last = np.zeros((streams, HIDDEN), np.float32), np.zeros((1, streams), table.dtype)  # END comes before every document
+            for at in range(0, steps, WINDOW):
+                targets = table[at : at + WINDOW]
+                inputs = np.vstack([last, targets[:-1]])
                 states, kept = gru.forward(self.p["x"][inputs], state, self.p["u"], self.p["bias"])
                 grads: dict = {}
                 self.predict(states.reshape(-1, HIDDEN), targets.ravel(), grads)
                 dx, grads["u"], grads["bias"] = gru.backward(grads.pop("states").reshape(states.shape), kept, self.p["u"])
                 grads["x"] = gru.sum_rows(inputs.ravel(), dx.reshape(-1, 3 * HIDDEN), len(self.p["x"]))
                 adam.apply(grads)
-                state = states[-1]
+                state, last = states[-1], targets[-1:]
             adam.rate /= 2
 
     def log_likelihood(self, documents: list[np.ndarray]) -> np.ndarray:
@@ -264,7 +288,54 @@ class Reader:
         self.keys[start : start + n] = np.fromiter((xxh64_intdigest(w, 42) for w in new), np.uint64, n)
 
 
-def score_documents(docs: DataFrame, use: Column | None = None, id_col: str = "doc_id", text_col: str = "text", sample: int = 2_000, longest: int = 20_000, passes: int = 2) -> DataFrame:
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One set of weights out of many, each counted by its ``tokens``."""
+    total, tokens = 0.0, 0
+    for batch in batches:
+        for n, weights in zip(batch.column("tokens").to_pylist(), batch.column("weights")):
+            total, tokens = total + n * np.frombuffer(weights.as_buffer(), np.float32).astype(float), tokens + n
+    if tokens:
+        yield pa.RecordBatch.from_pydict({"tokens": [tokens], "weights": [(total / tokens).astype(np.float32).tobytes()]})
+
+
+def fit_network(documents: DataFrame, tokens: int, passes: int = 2) -> LanguageNet:
+    """The network fitted to all ``documents``, which have ``tokens`` symbols in all.
+
+    ``symbols`` holds those of a document as 16-bit integers.  ``place``, a hash,
+    tells in which round a document is read; each is read in one round.  The first
+    round makes ``passes`` passes, later ones make one."""
+    net, spark = LanguageNet(), documents.sparkSession
+    schema = "tokens long, weights binary"
+    share = F.pmod("place", F.lit(1 << 40)) / float(1 << 40)
+    done, size, tasks, rate = 0, FIRST_ROUND, 1, 0.01
+    while done < tokens:
+        upto = done + size if done + 2 * size < tokens else tokens
+        few = documents.where((share >= done / tokens) & (share < upto / tokens)).select("place", "symbols")
+        count = min(tasks, -(-(upto - done) // FIRST_ROUND))
+        sent = spark.sparkContext.broadcast(net)
+
+        def fit(batches: Iterator[pa.RecordBatch], sent=sent, rate=rate, passes=1 if done else passes) -> Iterator[pa.RecordBatch]:
+            net, seen, waiting, some = LanguageNet(), 0, 0, []
+            net.unpack(sent.value.packed())
+            for batch in chain(batches, [None]):
+                for symbols in batch.column("symbols") if batch else [None]:
+                    if symbols is None or waiting >= FITTED_AT_ONCE:
+                        net.train(some, passes, rate)
+                        seen, waiting, some = seen + waiting, 0, []
+                    if symbols is not None:
+                        some.append(np.frombuffer(symbols.as_py(), np.uint16))
+                        waiting += len(some[-1])
+            yield pa.RecordBatch.from_pydict({"tokens": [seen], "weights": [net.packed()]})
+
+        fitted = few.repartition(count, "place").sortWithinPartitions("place").mapInArrow(fit, schema)
+        averages = fitted.repartition(-(-count // 64)).mapInArrow(_average, schema).toArrow()
+        for batch in _average(iter(averages.to_batches())):
+            net.unpack(batch.column("weights")[0].as_py())
+        done, size, tasks, rate = upto, size * MORE_TOKENS, tasks * MORE_TASKS, rate / 2
+    return net
+
+
+def score_documents(docs: DataFrame, use: Column | None = None, id_col: str = "doc_id", text_col: str = "text", passes: int = 2) -> DataFrame:
     """Learn from the rows of ``docs`` that ``use`` admits (all without it) and
     score every row.
 
@@ -272,47 +343,47 @@ def score_documents(docs: DataFrame, use: Column | None = None, id_col: str = "d
     one end), ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability by word counts alone, each count raised
     by one half) and ``score`` (the model's log10 probability).  NULL texts
-    count as empty ones.  Counts cover all training documents; the recurrent
-    weights are fitted on at most ``sample`` of them, with up to ``longest``
-    characters, for ``passes`` passes."""
+    count as empty ones.  Counts and recurrent weights are learnt from all
+    training documents, see :func:`fit_network` for ``passes``."""
     spark = docs.sparkSession
     ship_package(spark)
-    training = id_and_text(docs.where(use) if use is not None else docs, id_col, text_col)
-    counts = saved(count_words(training), "word_counts")
+    learn = F.lit(True) if use is None else F.coalesce(use, F.lit(False))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), learn.alias("learn"))
+    counts = saved(count_words(rows.where("learn")), "word_counts")
     vocabulary = learn_vocabulary(counts)
-    # The first ``sample`` documents by hash.  Only hashes below a bound, which
-    # twice as many have, are sorted, so few texts leave their tasks.
-    order = F.xxhash64("id", "text")
-    bound = int(-(2**63) + 2**64 * min(2 * sample / max(vocabulary.counts[END], 1), 1)) - 1
-    few = training.where((order <= F.lit(max(bound, -(2**63)))) & (F.length("text") <= longest))
-    texts = few.orderBy(order).limit(sample).select("text").collect()
-    net = LanguageNet()
-    net.train([np.array([vocabulary.symbol(w) for w in tokens(r.text)]) for r in texts], passes)
-    sent = spark.sparkContext.broadcast((vocabulary, net))
-    rows = id_and_text(docs, id_col, text_col)
+    known = spark.sparkContext.broadcast(vocabulary)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, net = sent.value
-        reader = Reader(vocabulary)
+        reader = Reader(known.value)
         for batch in batches:
             symbols, sums, rare = [], [], []
             for text in batch.column("text"):
                 words = tokens(text.as_py())
                 facts = reader.look(words)
-                symbols.append(facts[:, 0].astype(np.int32))
+                symbols.append(facts[:, 0].astype(np.uint16).tobytes())
                 tail = facts[:, 0] >= HEAD_CLASSES * CLASS_WORDS
                 uncommon = facts[:, 3] >= 0
                 rare.append(reader.keys[facts[uncommon, 3].astype(np.int64)].view(np.int64))
                 sums.append((len(words), int((~uncommon).sum()), facts[:, 1].sum(), (facts[:, 1] * tail - facts[:, 2]).sum()))
-            n, known, base, within = (np.array(c) for c in zip(*sums)) if sums else np.zeros((4, 0))
-            score = net.log_likelihood(symbols) / np.log(10) + within
+            n, common, base, within = (np.array(c) for c in zip(*sums)) if sums else np.zeros((4, 0))
             ends = np.r_[0, np.cumsum([len(r) for r in rare])].astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rare, np.empty(0, np.int64)])))
-            columns = [batch.column("id"), pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base.astype(float)), pa.array(score.astype(float)), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "common", "base", "score", "rare"])
+            columns = [*map(batch.column, ("id", "learn", "place")), pa.array(n.astype(np.int64)), pa.array(common.astype(np.int64)), pa.array(base.astype(float)), pa.array(within.astype(float)), pa.array(symbols, pa.binary()), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "learn", "place", "n_tokens", "common", "base", "within", "symbols", "rare"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    schema = f"id {kind}, learn boolean, place long, n_tokens long, common long, base double, within double, symbols binary, rare array<long>"
+    read_rows = rows.withColumn("place", F.xxhash64("id", "text")).mapInArrow(read, schema)
+    read_rows = saved(read_rows.withColumn("row", F.monotonically_increasing_id()), "read_documents")
+    fitted = spark.sparkContext.broadcast(fit_network(read_rows.where("learn"), vocabulary.total, passes))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = fitted.value.log_likelihood([np.frombuffer(s.as_py(), np.uint16) for s in batch.column("symbols")]) / np.log(10)
+            yield batch.drop_columns(["symbols"]).append_column("by_symbols", pa.array(found.astype(float)))
 
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long, common long, base double, score double, rare array<long>"
-    read_rows = saved(rows.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "read_documents")
+    scored = read_rows.select("row", "id", "n_tokens", "common", "base", "within", "symbols")
+    scored = scored.mapInArrow(score, f"row long, id {kind}, n_tokens long, common long, base double, within double, by_symbols double")
     # Words that are not common have few occurrences each, so their counts can
     # be joined by word without a hot key.
     uncommon = counts.where(F.col("c") * COMMON < vocabulary.total).select("key", "c")
@@ -320,11 +391,11 @@ def score_documents(docs: DataFrame, use: Column | None = None, id_col: str = "d
     rare = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("more"), F.count("c").alias("seen"))
     more, seen = F.coalesce("more", F.lit(0.0)), F.coalesce("seen", F.lit(0))
     unit = float(np.log10(vocabulary.total + 0.5 * (vocabulary.distinct + 1)))
-    return read_rows.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
         (F.col("common") + seen if vocabulary.total else F.lit(0).cast("long")).alias("n_known"),
         F.lit(vocabulary.total).cast("long").alias("train_tokens"),
         (F.col("base") + more - F.col("n_tokens") * unit).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        (F.col("by_symbols") + F.col("within") + more).alias("score"),
     )

@@ -75,3 +75,12 @@ def test_language_model_probabilities_add_up(spark):
     words = ["", "a", "b", "c"]
     rows = language_model.score_documents(docs.unionAll(spark.createDataFrame([(10 + k, w) for k, w in enumerate(words)], docs.schema)), use=F.col("doc_id") < 10)
     assert all(10 ** r.score < 1 for r in rows.collect())
+
+
+def test_language_model_learns_from_all_documents(spark, monkeypatch):
+    # Long texts count like short ones, in whichever round they are read.
+    monkeypatch.setattr(language_model, "FIRST_ROUND", 40_000)
+    docs = spark.createDataFrame([(k, "x y " * 6_000) for k in range(8)] + [(8, "x y " * 50)], "doc_id long, text string")
+    row = language_model.score_documents(docs, use=F.col("doc_id") < 8).where("doc_id = 8").first()
+    assert row.train_tokens == 8 * 12_001
+    assert row.score > row.base_score / 4
