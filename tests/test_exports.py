@@ -120,3 +120,11 @@ def test_clean_ticket_exports_equals_cleaning_the_read_rows(spark):
     rows = [r.asDict() for r in raw.collect()]
     assert {r["source_file"] for r in rows} <= {f["file_path"] for f in files("sf0.01") if listed(f)}
     assert all(model.null_token(v) == v for r in rows for k, v in r.items() if k not in ("source_file", "line_no"))
+
+
+def test_workbooks_are_read_back_row_by_row(spark):
+    # No row is taken apart into cells, shuffled and put together again.
+    back = exports.sink_workbook_roundtrip(spark, tables("sf0.001"))
+    assert "pivot" not in back._jdf.queryExecution().optimizedPlan().toString().lower()
+    clean = tickets.clean_tickets(spark, tables("sf0.001")).select(*back.columns)
+    assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
