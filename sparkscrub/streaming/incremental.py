@@ -63,9 +63,9 @@ class IncrementalClean:
         # A batch runs in its own session: make the cleaning functions resolve there.
         sqlfuncs.ensure(spark)
         _write_batch(batch, self.raw, batch_id)
-        touched = batch.select("source_file").distinct()
-        _write_batch(touched, self.files, batch_id)
+        _write_batch(batch.select("source_file").distinct(), self.files, batch_id)
         index = spark.read.parquet(self.files)
+        touched = index.where(F.col("batch_id") == batch_id).select("source_file")
         holding = index.join(touched, "source_file", "left_semi").select("batch_id").distinct()
         batches = sorted({r.batch_id for r in holding.collect()} | {batch_id})
         rows = (
