@@ -23,6 +23,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("sparkscrub-tests")
+        .config("spark.driver.memory", "6g")  # all tests share one session
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
