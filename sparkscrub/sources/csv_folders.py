@@ -125,11 +125,12 @@ def _delimiter(header: Column) -> Column:
     return F.array_max(ranked)["delimiter"]
 
 
-def read_records(spark: SparkSession, folders: list[str]) -> DataFrame:
+def read_records(spark: SparkSession, folders: list[str], pattern: str = "*.csv") -> DataFrame:
     """``file_path``, ``line_no`` (0 for the header), ``record`` (its text) and
-    ``delimiter`` of every record in the CSV files in or below ``folders``."""
+    ``delimiter`` of every record in the CSV files in or below ``folders``, which
+    are those whose names fit ``pattern``."""
     ship_package(spark)
-    text = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(folders)
+    text = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).option("lineSep", "\n").text(folders)
     start = F.col("_metadata.file_block_start")
     line = F.when((start == 0) & F.col("value").startswith("﻿"), F.substring("value", 2, 2**31 - 1)).otherwise(F.col("value"))
     lines = text.select(F.col("_metadata.file_path").alias("file_path"), start.alias("part"), F.monotonically_increasing_id().alias("at"), line.alias("line"))
@@ -155,15 +156,15 @@ def _cells(width: int) -> Column:
     return F.array(*(parsed[f"c{i}"] for i in range(width)))
 
 
-def read_csv_folders(spark: SparkSession, folders: list[str], headers: list[str]) -> DataFrame:
-    """Every record of the CSV files in or below ``folders``: ``file_path``,
+def read_csv_folders(spark: SparkSession, folders: list[str], headers: list[str], pattern: str = "*.csv") -> DataFrame:
+    """Every record of the CSV files named as ``pattern`` in or below ``folders``: ``file_path``,
     ``line_no`` (its position after the header, from 1) and a column for each
     of ``headers``, NULL where a file lacks it.  A repeated header binds its first
     column.
 
     Files are UTF-8, and records end with ``\\n`` or ``\\r\\n``.  Only an empty
     field without quotes is NULL; any other text is unchanged."""
-    records = read_records(spark, folders)
+    records = read_records(spark, folders, pattern)
     first = records.where("line_no = 0")
     fields = F.length("record") - F.length(F.replace("record", F.col("delimiter"), F.lit(""))) + 1
     width = first.agg(F.max(fields)).first()[0] or 1
