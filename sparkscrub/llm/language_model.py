@@ -20,10 +20,11 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ CLASSES = HEAD_CLASSES + TAIL_CLASSES
 
 #: Words that make up at least one in so many tokens are known to every task;
 #: there can be no more of them than this.
-COMMON = 50_000
+COMMON = 1_000_000
 
 #: Steps that errors are carried back.
 WINDOW = 24
@@ -49,12 +50,15 @@ FIRST_ROUND, MORE_TOKENS, MORE_TASKS = 1_000_000, 16, 8
 #: Tokens that a task fits the weights to at once.
 FITTED_AT_ONCE = 2_000_000
 
+#: Documents that are scored side by side; the numbers of so many fit the cache.
+SIDE_BY_SIDE = 256
+
+#: Bytes of text that a task splits into words at once.
+READ_AT_ONCE = 16_000_000
+
 #: The token that ends a document; no word can be equal to it.
 END = b"\n"
 
-SPACE = r"[\x20\x09-\x0D]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 
 def tokens(text: str) -> list[bytes]:
     """Words between ASCII white space with A-Z lowered, then ``END``."""
@@ -66,12 +70,31 @@ def tail_class(word: bytes) -> int:
     return zlib.crc32(word[-3:]) % TAIL_CLASSES
 
 
+def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts with some ``READ_AT_ONCE`` bytes of text; no text is cut."""
+    sizes = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // READ_AT_ONCE, prepend=-1, append=-1))
+    for start, end in zip(edges, edges[1:]):
+        yield batch.slice(start, end - start)
+
+
+def split_texts(texts: pa.Array) -> pa.ListArray:
+    """:func:`tokens` of many texts, without ``END`` and with empty words at the
+    edges of texts."""
+    return pc.ascii_split_whitespace(pc.ascii_lower(texts))
+
+
 def count_words(rows: DataFrame) -> DataFrame:
     """``word``, ``key`` (its xxhash64), ``ending`` (its tail class) and ``c``
     (its count) for every distinct token of the texts in ``rows``."""
-    words = F.split(F.translate("text", UPPER, LOWER), SPACE)
-    words = rows.select(F.explode(F.concat(words, F.array(F.lit(END.decode())))).alias("word")).where("word <> ''")
-    counts = words.groupBy("word").agg(F.count("*").alias("c"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in chain.from_iterable(map(pieces, batches)):
+            words, counts = split_texts(piece.column("text")).flatten().value_counts().flatten()
+            yield pa.RecordBatch.from_arrays([words, counts], ["word", "c"])
+            yield pa.RecordBatch.from_pydict({"word": [END.decode()], "c": [len(piece)]})
+
+    counts = rows.select("text").mapInArrow(count, "word string, c long").where("word <> ''").groupBy("word").agg(F.sum("c").alias("c"))
     data = F.col("word").cast("binary")
     ending = (F.crc32(F.substring(data, -3, 3)) % TAIL_CLASSES).cast("int")
     return counts.select("word", F.xxhash64("word").alias("key"), ending.alias("ending"), "c")
@@ -140,52 +163,71 @@ class LanguageNet:
         tail = inputs >= HEAD_CLASSES * CLASS_WORDS
         return np.where(tail, inputs - HEAD_CLASSES * CLASS_WORDS + HEAD_CLASSES, inputs // CLASS_WORDS), np.where(tail, 0, inputs % CLASS_WORDS)
 
+    def weights(self) -> np.ndarray:
+        """The recurrent weights as :func:`gru.forward_wide` takes them."""
+        return np.vstack([self.p["u"], self.p["bias"]]).T.copy()
+
+    def read(self, inputs: np.ndarray, state: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """States before, between and after ``inputs``, ``(steps, texts)``, with a
+        last row of ones; and what their gradients need."""
+        states = np.ones((len(inputs) + 1, HIDDEN + 1, inputs.shape[1]), np.float32)
+        states[0, :-1] = state
+        x = (np.ascontiguousarray(self.p["x"].take(step, axis=0).T) for step in inputs.astype(np.int64))
+        return states, gru.forward_wide(x, states, weights)
+
     def predict(self, states: np.ndarray, targets: np.ndarray, grads: dict | None = None) -> np.ndarray:
-        """Natural log-probability of each target symbol after its state; with
-        ``grads``, adds gradients and puts those of the states in "states"."""
-        ones = np.hstack([states, np.ones((len(states), 1), np.float32)])
+        """Natural log-probability of each target symbol, ``(steps, texts)``, after
+        its state; with ``grads``, adds gradients and puts those of the states in
+        "states"."""
         classes, places = self.split(targets)
-        found = np.empty(len(targets), np.float32)
-        d_ones = np.empty_like(ones) if grads is not None else None
+        found, columns = np.empty(targets.shape, np.float32), np.arange(targets.shape[1])
+        by_class, ones = np.ascontiguousarray(self.p["classes"].T), np.ones(CLASSES, np.float32)
+        share = np.float32(1 / max(targets.size, 1))
         if grads is not None:
-            grads["classes"], grads["words"] = np.zeros_like(self.p["classes"]), np.zeros_like(self.p["words"])
-        small = np.abs(self.p["classes"]).sum(0).max() < 60  # states lie within -1 and 1, so exp cannot overflow
-        share = np.float32(1 / max(len(targets), 1))
-        for k in range(0, len(targets), 1024):  # parts that fit the processor's cache
-            part = slice(k, k + 1024)
-            logits = ones[part] @ self.p["classes"]
+            d_classes, grads["words"] = np.zeros_like(by_class), np.zeros_like(self.p["words"])
+            d_states = np.empty_like(states)
+        # States lie within -1 and 1, so exp cannot overflow with small weights.
+        small = np.abs(by_class).sum(1).max() < 60
+        exp = np.empty((CLASSES, targets.shape[1]), np.float32)
+        for t, state in enumerate(states):
+            np.matmul(by_class, state, out=exp)
             if not small:
-                logits -= logits.max(1, keepdims=True)
-            place = (np.arange(len(logits)), classes[part])
-            right = logits[place]
-            exp = np.exp(logits, out=logits)
-            total = exp @ np.ones(CLASSES, np.float32)
-            found[part] = right - np.log(total)
+                exp -= exp.max(0)
+            place = (classes[t], columns)
+            right = exp[place]
+            total = ones @ np.exp(exp, out=exp)
+            found[t] = right - np.log(total)
             if grads is not None:
-                exp *= (share / total)[:, None]
+                exp *= share / total
                 exp[place] -= share
-                grads["classes"] += ones[part].T @ exp
-                d_ones[part] = exp @ self.p["classes"].T
-        order = np.argsort(classes.astype(np.int8), kind="stable")
-        edges = np.searchsorted(classes[order], np.arange(HEAD_CLASSES + 1))
-        for c in range(HEAD_CLASSES):
-            mine = order[edges[c] : edges[c + 1]]
-            if len(mine):
-                own = ones[mine]
-                logits = own @ self.p["words"][c]
-                logits -= logits.max(1, keepdims=True)
-                place = (np.arange(len(mine)), places[mine])
-                right = logits[place]
-                exp = np.exp(logits, out=logits)
-                total = exp.sum(1)
-                found[mine] += right - np.log(total)
-                if grads is not None:
-                    exp *= (share / total)[:, None]
-                    exp[place] -= share
-                    grads["words"][c] = own.T @ exp
-                    d_ones[mine] += exp @ self.p["words"][c].T
+                d_classes += exp @ state.T
+                np.matmul(self.p["classes"], exp, out=d_states[t])
+        # Within classes of frequent words: the tokens of each class lie together.
+        order = np.argsort(classes.ravel().astype(np.int8), kind="stable")
+        edges = np.searchsorted(classes.ravel()[order], np.arange(HEAD_CLASSES + 1))
+        order = order[: edges[-1]]
+        own = states.transpose(0, 2, 1).reshape(-1, HIDDEN + 1)[order]
+        parts = [(c, slice(*edges[c : c + 2])) for c in range(HEAD_CLASSES) if edges[c] < edges[c + 1]]
+        exp = np.empty((len(order), CLASS_WORDS), np.float32)
+        for c, mine in parts:
+            np.matmul(own[mine], self.p["words"][c], out=exp[mine])
+        if np.abs(self.p["words"]).sum(1).max() >= 60:
+            exp -= exp.max(1, keepdims=True)
+        place = (np.arange(len(order)), places.ravel()[order])
+        right = exp[place]
+        total = np.exp(exp, out=exp) @ ones[:CLASS_WORDS]
+        found.ravel()[order] += right - np.log(total)
         if grads is not None:
-            grads["states"] = d_ones[:, :-1]
+            exp *= (share / total)[:, None]
+            exp[place] -= share
+            d_rows = np.zeros((targets.size, HIDDEN + 1), np.float32)
+            d_own = np.empty_like(own)
+            for c, mine in parts:
+                np.matmul(own[mine].T, exp[mine], out=grads["words"][c])
+                np.matmul(exp[mine], self.p["words"][c].T, out=d_own[mine])
+            d_rows[order] = d_own
+            d_states += d_rows.reshape(*targets.shape, -1).transpose(0, 2, 1)
+            grads["classes"], grads["states"] = d_classes.T, d_states[:, :-1]
         return found
 
     def train(self, documents: list[np.ndarray], passes: int, rate: float = 0.01, seed: int = 0) -> None:
@@ -201,91 +243,76 @@ class LanguageNet:
                 streams, steps = 1, len(flat)
             # The last stream is filled up from the first, so that no token is left out.
             table = np.resize(flat, streams * steps).reshape(streams, steps).T
-            state, last = np.zeros((streams, HIDDEN), np.float32), np.zeros((1, streams), table.dtype)  # END comes before every document
+            state, last = np.zeros((HIDDEN, streams), np.float32), np.zeros((1, streams), table.dtype)  # END comes before every document
             for at in range(0, steps, WINDOW):
                 targets = table[at : at + WINDOW]
-                inputs = np.vstack([last, targets[:-1]])
-                states, kept = gru.forward(self.p["x"][inputs], state, self.p["u"], self.p["bias"])
+                inputs, weights = np.vstack([last, targets[:-1]]), self.weights()
+                states, kept = self.read(inputs, state, weights)
                 grads: dict = {}
-                self.predict(states.reshape(-1, HIDDEN), targets.ravel(), grads)
-                dx, grads["u"], grads["bias"] = gru.backward(grads.pop("states").reshape(states.shape), kept, self.p["u"])
-                grads["x"] = gru.sum_rows(inputs.ravel(), dx.reshape(-1, 3 * HIDDEN), len(self.p["x"]))
+                self.predict(states[1:], targets, grads)
+                dx, dweights = gru.backward_wide(grads.pop("states"), states, kept, weights)
+                grads["u"], grads["bias"] = dweights[:, :-1].T, dweights[:, -1]
+                grads["x"] = gru.sum_rows(inputs.ravel().astype(np.int64), dx.transpose(1, 0, 2).reshape(3 * HIDDEN, -1).T, len(self.p["x"]))
                 adam.apply(grads)
-                state, last = states[-1], targets[-1:]
+                state, last = states[-1, :-1], targets[-1:]
             adam.rate /= 2
 
     def log_likelihood(self, documents: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each document's symbols, read from its
-        first to its last with one state.  Documents go side by side, longest
-        first, and leave as they end."""
+        first to its last with one state.  Documents of like length go side by
+        side, longest first, and leave as they end."""
         order = sorted(range(len(documents)), key=lambda k: -len(documents[k]))
-        sizes = np.array([len(documents[k]) for k in order])
-        found = np.zeros(len(documents))
-        state = np.zeros((len(documents), HIDDEN), np.float32)
-        last = np.zeros(len(documents), np.int64)  # END comes before every document
-        for at in range(0, int(sizes.max(initial=0)), WINDOW):
-            active = int(np.searchsorted(-sizes, -at, "left"))  # those longer than ``at``
-            block = np.full((WINDOW, active), -1, np.int64)
-            for k in range(active):
-                part = documents[order[k]][at : at + WINDOW]
-                block[: len(part), k] = part
-            state, last = state[:active], last[:active]
-            inputs = np.vstack([last, block[:-1]])
-            states = np.empty((WINDOW, active, HIDDEN), np.float32)
-            for t in range(WINDOW):
-                state = gru.step(self.p["x"][np.maximum(inputs[t], 0)], state, self.p["u"], self.p["bias"])
-                states[t] = state
-            real = block >= 0
-            scores = np.zeros(block.shape)
-            scores[real] = self.predict(states[real], block[real])
-            found[order[:active]] += scores.sum(0)
-            last = block[-1]
+        found, weights = np.zeros(len(documents)), self.weights()
+        for first in range(0, len(order), SIDE_BY_SIDE):
+            some = order[first : first + SIDE_BY_SIDE]
+            sizes = np.array([len(documents[k]) for k in some])
+            state = np.zeros((HIDDEN, len(some)), np.float32)
+            last = np.zeros((1, len(some)), np.uint16)  # END comes before every document
+            at = 0
+            while at < sizes[0]:
+                active = int(np.searchsorted(-sizes, -at, "left"))  # those longer than ``at``
+                # Few texts are read further at once, and several steps predicted as one.
+                joined = max(SIDE_BY_SIDE // active, 1)
+                steps = joined * min(WINDOW, -(-int(sizes[0] - at) // joined))
+                block = np.zeros((active, steps), np.uint16)
+                for row, k in zip(block, some):
+                    part = documents[k][at : at + steps]
+                    row[: len(part)] = part
+                targets, real = np.ascontiguousarray(block.T), np.arange(at, at + steps)[:, None] < sizes[:active]
+                states, _ = self.read(np.vstack([last[:, :active], targets[:-1]]), state[:, :active], weights)
+                wide = states[1:].reshape(-1, joined, HIDDEN + 1, active).transpose(0, 2, 1, 3).reshape(-1, HIDDEN + 1, joined * active)
+                scores = self.predict(wide, targets.reshape(len(wide), -1)).reshape(targets.shape)
+                found[some[:active]] += np.where(real, scores, 0).sum(0, dtype=float)
+                state, last, at = states[-1, :-1], targets[-1:], at + steps
         return found
 
 
-#: Words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
-
+class Words:
+    """The distinct words of some texts and what is known of them.
 
-class Reader:
-    """Looks words up, remembering what it knows of them."""
+    ``at`` tells for each token which word it is; the tokens of text k are those
+    from ``edges[k]`` to ``edges[k + 1]``."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.logs = {w: float(np.log10(c + 0.5)) for w, c in vocabulary.counts.items()}
-        self.rows: dict[bytes, int] = {}
-        self.facts, self.keys = np.empty((REMEMBERED_WORDS, 4)), np.empty(REMEMBERED_WORDS, np.uint64)
-
-    def look(self, words: list[bytes]) -> np.ndarray:
-        """For each word: its symbol, log10(count + 0.5) if it is common (else
-        0), the log10 weight to take off within its tail class, and the row of
-        its key in ``self.keys`` if it is not common (else -1)."""
-        new = list(set(words).difference(self.rows))
-        if len(self.rows) + len(new) > len(self.facts):
-            self.rows, new = {}, list(set(words))
-            if len(new) > len(self.facts):
-                self.facts, self.keys = np.empty((len(new), 4)), np.empty(len(new), np.uint64)
-        if new:
-            self._learn(new)
-        return self.facts[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))]
-
-    def _learn(self, new: list[bytes]) -> None:
+    def __init__(self, texts: pa.Array, vocabulary: Vocabulary):
         from xxhash import xxh64_intdigest
 
-        start, n = len(self.rows), len(new)
-        rows = np.arange(start, start + n)
-        self.rows.update(zip(new, rows.tolist()))
-        known = self.vocabulary.symbols
-        symbols = np.fromiter((known.get(w, -1) for w in new), np.int64, n)
-        classes = np.fromiter(map(tail_class, new), np.int64, n)
-        logs = np.fromiter((self.logs.get(w, np.nan) for w in new), float, n)
-        tail, rare = symbols < 0, np.isnan(logs)
-        facts = self.facts[start : start + n]
-        facts[:, 0] = np.where(tail, HEAD_CLASSES * CLASS_WORDS + classes, symbols)
-        facts[:, 1] = np.where(rare, 0.0, logs)
-        facts[:, 2] = np.where(tail, self.vocabulary.tail_weight[classes], 0.0)
-        facts[:, 3] = np.where(rare, rows, -1)
-        self.keys[start : start + n] = np.fromiter((xxh64_intdigest(w, 42) for w in new), np.uint64, n)
+        split = split_texts(texts)
+        coded = split.flatten().dictionary_encode()
+        words, at = [*coded.dictionary.cast(pa.binary()).to_pylist(), END], coded.indices.to_numpy()
+        real = at != words.index(b"") if b"" in words else np.ones(len(at), bool)
+        ends = np.r_[0, np.cumsum(real)][split.offsets.to_numpy()]
+        self.at, self.edges = np.insert(at[real], ends[1:], len(words) - 1), ends + np.arange(len(ends))
+        n = len(words)
+        symbols = np.fromiter(map(vocabulary.symbols.get, words, repeat(-1)), np.int64, n)
+        counts = np.fromiter(map(vocabulary.counts.get, words, repeat(-1)), np.int64, n)
+        classes = np.fromiter(map(tail_class, words), np.int64, n)
+        tail, self.common = symbols < 0, counts >= 0
+        self.symbols = np.where(tail, HEAD_CLASSES * CLASS_WORDS + classes, symbols).astype(np.uint16)
+        #: log10(count + 0.5) of common words, else 0; and the same within the tail
+        #: class, 0 for frequent words.
+        self.base = np.log10(np.where(self.common, counts + 0.5, 1))
+        self.within = np.where(tail, self.base - vocabulary.tail_weight[classes], 0)
+        self.keys = np.fromiter(map(xxh64_intdigest, words, repeat(42)), np.uint64, n).view(np.int64)
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -354,22 +381,15 @@ def score_documents(docs: DataFrame, use: Column | None = None, id_col: str = "d
     known = spark.sparkContext.broadcast(vocabulary)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(known.value)
-        for batch in batches:
-            symbols, sums, rare = [], [], []
-            for text in batch.column("text"):
-                words = tokens(text.as_py())
-                facts = reader.look(words)
-                symbols.append(facts[:, 0].astype(np.uint16).tobytes())
-                tail = facts[:, 0] >= HEAD_CLASSES * CLASS_WORDS
-                uncommon = facts[:, 3] >= 0
-                rare.append(reader.keys[facts[uncommon, 3].astype(np.int64)].view(np.int64))
-                sums.append((len(words), int((~uncommon).sum()), facts[:, 1].sum(), (facts[:, 1] * tail - facts[:, 2]).sum()))
-            n, common, base, within = (np.array(c) for c in zip(*sums)) if sums else np.zeros((4, 0))
-            ends = np.r_[0, np.cumsum([len(r) for r in rare])].astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rare, np.empty(0, np.int64)])))
-            columns = [*map(batch.column, ("id", "learn", "place")), pa.array(n.astype(np.int64)), pa.array(common.astype(np.int64)), pa.array(base.astype(float)), pa.array(within.astype(float)), pa.array(symbols, pa.binary()), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "learn", "place", "n_tokens", "common", "base", "within", "symbols", "rare"])
+        for piece in chain.from_iterable(map(pieces, batches)):
+            words = Words(piece.column("text"), known.value)
+            at, edges, firsts = words.at, words.edges, words.edges[:-1]
+            common, symbols = words.common[at], words.symbols[at]
+            sums = [np.diff(edges), np.add.reduceat(common, firsts, dtype=np.int64), np.add.reduceat(words.base[at], firsts), np.add.reduceat(words.within[at], firsts)]
+            rare = pa.ListArray.from_arrays(np.r_[0, np.cumsum(~common)][edges].astype(np.int32), words.keys[at[~common]])
+            of_texts = pa.array([symbols[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+            same = [piece.column(name) for name in ("id", "learn", "place")]
+            yield pa.RecordBatch.from_arrays([*same, *map(pa.array, sums), of_texts, rare], ["id", "learn", "place", "n_tokens", "common", "base", "within", "symbols", "rare"])
 
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, learn boolean, place long, n_tokens long, common long, base double, within double, symbols binary, rare array<long>"

@@ -6,10 +6,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sparkscrub.llm import language_model, quality, toxicity
+from sparkscrub.llm import gru, language_model, quality, toxicity
 from sparkscrub.llm.common import is_fold
 
 WORDS = "casa perro azul norte lento mesa rojo tren luna papel sol agua fuego viento nube".split()
@@ -84,3 +86,40 @@ def test_language_model_learns_from_all_documents(spark, monkeypatch):
     row = language_model.score_documents(docs, use=F.col("doc_id") < 8).where("doc_id = 8").first()
     assert row.train_tokens == 8 * 12_001
     assert row.score > row.base_score / 4
+
+
+def test_wide_layer_equals_plain_layer():
+    rng = np.random.default_rng(0)
+    x, first, u, bias, ups = (rng.standard_normal(shape) for shape in [(5, 7, 12), (7, 4), (4, 12), 12, (5, 7, 4)])
+    expected, kept = gru.forward(x, first, u, bias)
+    weights, states = np.vstack([u, bias]).T.copy(), np.ones((6, 5, 7))
+    states[0, :-1] = first.T
+    wide = gru.forward_wide(x.transpose(0, 2, 1), states, weights)
+    assert np.allclose(states[1:, :-1], expected.transpose(0, 2, 1))
+    dx, du, dbias = gru.backward(ups, kept, u)
+    wide_dx, dweights = gru.backward_wide(ups.transpose(0, 2, 1), states, wide, weights)
+    assert np.allclose(wide_dx, dx.transpose(0, 2, 1)) and np.allclose(dweights, np.vstack([du, dbias]).T)
+
+
+def test_documents_are_scored_alike_alone_and_side_by_side():
+    rng, net = np.random.default_rng(0), language_model.LanguageNet()
+    documents = [rng.integers(0, len(net.p["x"]), n).astype(np.uint16) for n in [1, 700, 24, 25, *rng.integers(1, 90, 300)]]
+    net.train(documents, 1)
+    alone = [net.log_likelihood([symbols])[0] for symbols in documents]
+    assert np.allclose(net.log_likelihood(documents), alone, rtol=1e-5)
+    assert len(net.log_likelihood([])) == 0
+
+
+def test_many_texts_are_split_like_one(monkeypatch):
+    monkeypatch.setattr(language_model, "READ_AT_ONCE", 30)
+    texts = ["", " ", "A b\tB", " É\u00a0Ñ x\u2003y ", "".join(map(chr, range(128))), "a" * 100, "\n\x0b\x0cÀ", "", "Z"]
+    words = {language_model.END: 5, b"a": 4, b"b": 1}
+    vocabulary = language_model.Vocabulary(words, {language_model.END: 0, b"a": 1}, np.zeros(language_model.TAIL_CLASSES), 10, 4)
+    parts = [p.column("text") for p in language_model.pieces(pa.RecordBatch.from_pydict({"text": texts}))]
+    assert len(parts) > 2 and [t for part in parts for t in part.to_pylist()] == texts
+    for part in parts:
+        found = language_model.Words(part, vocabulary)
+        for text, start, end in zip(part.to_pylist(), found.edges, found.edges[1:]):
+            at, expected = found.at[start:end], language_model.tokens(text)
+            assert found.symbols[at].tolist() == [vocabulary.symbol(w) for w in expected]
+            assert np.allclose(found.base[at], [math.log10(words[w] + 0.5) if w in words else 0 for w in expected])
