@@ -1,10 +1,8 @@
 """Aligning the tokens of two tokenizers over the same texts.
 
-Both libraries tell where a token lies: ``tokenizers`` in characters,
-``sentencepiece`` in bytes.  These are coarse cuts.  Where several tokens share
-one character, or stand for single bytes of it, the bytes that the tokens decode
-to tell them apart.  Tokens of both sides then form groups that end at the same
-byte, and every pair whose bytes overlap is a link.
+The bytes that the tokens decode to tell where each one lies, also where several
+tokens share one character.  Tokens of both sides then form groups that end at the
+same byte, and every pair whose bytes overlap is a link.
 
 No token of either side reaches over the start of a word or line, or from a word
 into the full stop or comma after it.  So texts are cut there and each different
@@ -51,61 +49,58 @@ class Aligner:
 
     def __init__(self, vocabulary: str, model: bytes):
         import sentencepiece
-        from tokenizers import Tokenizer, processors
+        from tokenizers import Tokenizer
 
         self.a = Tokenizer.from_str(vocabulary)
         self.a.encode_special_tokens = True  # their strings are ordinary text
-        self.a.post_processor = processors.ByteLevel(trim_offsets=False)
         letters = byte_letters()
         self.a_bytes = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.piece_size())]
-        self.single = np.array([self.b.is_byte(i) for i in range(len(pieces))])
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if one else p.replace(SPACE, " ").encode() for one, p in zip(self.single, pieces)]
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.whole = any(map(_UNCUT.search, pieces))
         self.a_length = np.array([len(self.a_bytes.get(i, b"")) for i in range(max(self.a_bytes) + 1)])
         self.b_length = np.array(list(map(len, self.b_bytes)))
+        # Each id as text, with what follows it inside and at the end of a group.
+        self.names = [f"{i}{mark}" for size, last in ((len(self.a_length), "|"), (len(pieces), ";")) for i in range(size) for mark in (",", last)]
+        self.name_length = np.array(list(map(len, self.names)))
         self.remembered: dict[str, tuple | None] = {}
 
     def _aligned(self, parts: list[str]) -> list[tuple | None]:
         """Each of ``parts``, which follow each other in a text that begins with a
-        space: groups as text, packed links, packed byte lengths of the groups, and
-        numbers of tokens of A, of B and of groups.  None for all if the tokens do
-        not give the text back."""
+        space: groups as text, each with a semicolon after it, packed links, packed
+        byte lengths of the groups, and numbers of tokens of A, of B and of groups.
+        None for all if the tokens do not give the text back."""
         text = "".join(parts)
         data = text.encode()
-        encoding = self.a.encode(text, add_special_tokens=False)
-        pieces = self.b.encode(text[1:], return_type="proto").pieces
-        a, b = encoding.ids, [p.id for p in pieces]
+        a, b = self.a.encode(text, add_special_tokens=False).ids, self.b.encode(text[1:])
         if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
             return [None] * len(parts)
-        ids_a, ids_b = np.array(a), np.array(b)
-        spans = np.array(encoding.offsets)
-        starts = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-        ends_a = np.append(starts, len(data))[spans[:, 1]]
-        goes_on = np.append(spans[1:, 0] < spans[:-1, 1], False)  # the next token has the same character
-        ends_a = np.where(goes_on, np.cumsum(self.a_length[ids_a]), ends_a)
-        ends_b = np.array([p.end for p in pieces]) + 1
-        ends_b = np.where(self.single[ids_b], np.cumsum(self.b_length[ids_b]), ends_b)
-
-        ends = np.union1d(ends_a, ends_b)  # between two of them lies one link
-        links = np.stack([ids_a[np.searchsorted(ends_a, ends)], ids_b[np.searchsorted(ends_b, ends)]], axis=1).astype("<i4")
-        common = np.intersect1d(ends_a, ends_b)
+        a, b = np.array(a), np.array(b)
+        ends_a, ends_b = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
+        in_a, in_b = np.zeros((2, len(data) + 1), bool)  # whether a token ends at a byte
+        in_a[ends_a] = in_b[ends_b] = True
+
+        ends = np.flatnonzero(in_a | in_b)  # between two of them lies one link
+        links = np.stack([a[np.cumsum(in_a[ends]) - in_a[ends]], b[np.cumsum(in_b[ends]) - in_b[ends]]], axis=1).astype("<i4")
+        common = np.flatnonzero(in_a & in_b)
         lengths = np.diff(common, prepend=0).astype("<i8")
-        upto_a, upto_b = (np.searchsorted(e, common, "right").tolist() for e in (ends_a, ends_b))
-        names_a, names_b = list(map(str, a)), list(map(str, b))
-        groups = [",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m]) for i, j, k, m in zip([0, *upto_a], upto_a, [0, *upto_b], upto_b)]
-
-        part_ends = np.cumsum([len(part.encode()) for part in parts])
-        edges = []
-        for e in (common, ends, ends_a, ends_b):
-            upto = np.searchsorted(e, part_ends, "right").tolist()
-            edges += [[0, *upto], upto]
-        links, lengths = links.tobytes(), lengths.tobytes()
-        return [
-            (";".join(groups[g:h]), links[8 * k : 8 * m], lengths[8 * g : 8 * h], a_end - a_start, b_end - b_start, h - g)
-            for g, h, k, m, a_start, a_end, b_start, b_end in zip(*edges)
-        ]
+
+        # The tokens of both sides in the order of the groups' text.
+        last_a, last_b = in_b[ends_a], in_a[ends_b]
+        upto_a, upto_b = np.flatnonzero(last_a) + 1, np.append(0, np.flatnonzero(last_b) + 1)
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + upto_b[np.cumsum(last_a) - last_a]] = 2 * a + last_a
+        order[np.arange(len(b)) + upto_a[np.cumsum(last_b) - last_b]] = 2 * (len(self.a_length) + b) + last_b
+        groups = "".join(map(self.names.__getitem__, order.tolist()))
+        name_ends = np.append(0, np.cumsum(self.name_length[order]))
+
+        part_ends = np.cumsum([0, *(map(len, parts) if len(data) == len(text) else (len(part.encode()) for part in parts))])
+        n_a, n_b, n_groups, n_links = (np.searchsorted(e, part_ends, "right") for e in (ends_a, ends_b, common, ends))
+        bounds = [(upto[:-1].tolist(), upto[1:].tolist()) for upto in (name_ends[n_a + n_b], 8 * n_links, 8 * n_groups)]
+        counts = [np.diff(n).tolist() for n in (n_a, n_b, n_groups)]
+        cut = ([whole[i:k] for i, k in zip(*bound)] for whole, bound in zip((groups, links.tobytes(), lengths.tobytes()), bounds))
+        return list(zip(*cut, *counts))
 
     def _remember(self, new: list[str]) -> None:
         """Align ``new`` parts of texts, most of them as one text."""
@@ -171,7 +166,7 @@ def align_texts(docs: DataFrame, vocabulary: str, model: str, id_col: str = "doc
                 links = np.frombuffer(b"".join(links), "<i8")
                 pairs, times = np.unique(links, return_counts=True)
                 pairs = pairs.view("<i4").reshape(-1, 2)
-                groups = ";".join(groups)
+                groups = "".join(groups)[:-1]
                 values = [sum(n_a), sum(n_b), sum(n_groups), len(links), hashlib.sha256(groups.encode()).hexdigest() if parts else "", pairs[:, 0], pairs[:, 1], times.astype(np.int32)]
                 if with_groups:
                     values += [groups, np.cumsum(np.frombuffer(b"".join(lengths), "<i8")) - 1]

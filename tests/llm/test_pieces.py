@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +144,19 @@ def test_alignment_equals_the_definition(spark):
         assert r.n_best == sum(counts[link] == best[link[1]] for link in links)
 
 
+def test_alignment_asks_the_tokenizers_for_ids_only():
+    """Offsets take longer to get than the ids themselves."""
+    with open(VOCABULARY, encoding="utf-8") as vocabulary, open(MODEL, "rb") as model:
+        aligner = alignment.Aligner(vocabulary.read(), model.read())
+    a, b, plain = aligner.a, aligner.b, Plain()
+    aligner.a = SimpleNamespace(encode=lambda text, add_special_tokens: SimpleNamespace(ids=a.encode(text, add_special_tokens=add_special_tokens).ids))
+    aligner.b = SimpleNamespace(encode=lambda text: b.encode(text))
+    for text in ("un día 日本 🦄, y ya.\nab", "x"):
+        groups, links, *numbers = plain.align(text)
+        parts = list(zip(*aligner.align(text)))
+        assert "".join(parts[0]) == groups + ";" and [sum(n) for n in parts[3:]] == numbers and len(b"".join(parts[1])) == 8 * len(links)
+
+
 def test_alignment_scores_without_a_broadcast(odd, monkeypatch):
     small = alignment.alignment_scores(odd, VOCABULARY, MODEL)
     assert small.count() == len(ODD) + 2
