@@ -7,7 +7,8 @@ and each piece is projected back to the original bytes through these offsets.
 
 Merges never cross some boundaries: those between two characters that no piece
 of the vocabulary holds side by side.  Texts are therefore cut there, mostly
-before spaces, and each different part is merged once per worker.
+before spaces, and each different part is merged once per worker.  Short parts
+that are new in several texts are merged together, one merge of each at a time.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ import codecs
 import hashlib
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sparkscrub.llm.common import id_and_text
@@ -31,6 +34,9 @@ SPACE = "▁"
 #: Texts that need no character map are normalised in parts of about this size.
 PART_CHARS = 1 << 20
 
+#: Parts of at most so many characters are merged together.
+SHORT = 32
+
 #: Encoded parts that a worker remembers before it starts afresh.
 REMEMBERED = 300_000
 
@@ -102,6 +108,21 @@ class SentencePieces:
             self.chunks = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|{alone}" if alone else ""))
         self.remembered: dict[str, bytes] = {}
 
+        # For merging many words at once: what two ids merge to, the ids of single
+        # letters, and cost and length of each id.  The last id, -1, is no piece.
+        self.size = len(spec.pieces) + 1
+        ids = {p: i for p, (_, i) in self.pieces.items()}
+        merges = {ids[p[:k]] * self.size + ids[p[k:]]: i for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids}
+        self.pairs = np.array([*sorted(merges), np.iinfo(np.int64).max])
+        self.merges = np.array([*(merges[pair] for pair in self.pairs[:-1].tolist()), -1])
+        self.letters = np.full(0x110000, -1, np.int32)
+        self.costs, self.lengths = np.full(self.size, np.inf), np.zeros(self.size, np.int64)
+        for piece, (cost, i) in self.pieces.items():
+            self.costs[i], self.lengths[i] = cost, len(piece)
+            if len(piece) == 1:
+                self.letters[ord(piece)] = i
+        self.single = {p for p in self.pieces if len(p) == 1}
+
     def normalized(self, text: str) -> Iterator[tuple[str, np.ndarray]]:
         """The normalised text in parts, each with the offset of the original
         byte that every character comes from and the offset of the part's end."""
@@ -172,6 +193,59 @@ class SentencePieces:
                 offer(before[left], left)
         return [p for p in parts if p]
 
+    def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ids that pairs of ids merge to, -1 where they do not."""
+        pairs = left * self.size + right
+        places = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[places] == pairs, self.merges[places], -1)
+
+    def _encode_short(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each of ``words`` with its :meth:`encode_chunk`, merged together.  All
+        their letters must be pieces.
+
+        Rows hold the ids of words that have the same number of them.  A step
+        applies the best merge of every row, which shortens all rows by one; rows
+        without a merge are done."""
+        words = sorted(words, key=len, reverse=True)
+        counts = np.bincount(list(map(len, words)))
+        letters = self.letters[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")].astype(np.int64)
+        number, rows, merges = np.empty(0, np.int64), np.empty((0, len(counts) - 1), np.int64), np.empty((0, len(counts) - 2), np.int64)
+        first = start = 0
+        for width in range(len(counts) - 1, 0, -1):
+            if counts[width]:
+                new = letters[start : start + counts[width] * width].reshape(-1, width)
+                number = np.append(number, np.arange(first, first + len(new)))
+                rows, merges = np.concatenate([rows, new]), np.concatenate([merges, self._merge_of(new[:, :-1], new[:, 1:])])
+                first, start = first + len(new), start + new.size
+            best = self.costs[merges].argmin(axis=1) if width > 1 else np.zeros(len(rows), np.int64)
+            merged = merges[np.arange(len(rows)), best] if width > 1 else np.full(len(rows), -1)
+            done = merged < 0
+            packed = np.stack([rows[done], self.lengths[rows[done]]], axis=2).astype("<u4").tobytes()
+            for k, i in enumerate(number[done].tolist()):
+                yield words[i], packed[8 * width * k : 8 * width * (k + 1)]
+            if width > 1:
+                on = ~done
+                number, best, row = number[on], best[on], np.arange(np.count_nonzero(on))
+                rows = rows[on][np.arange(width) != best[:, None] + 1].reshape(len(row), width - 1)
+                merges = merges[on][np.arange(width - 1) != best[:, None]].reshape(len(row), width - 2)
+                rows[row, best] = merged[on]
+                for shift in (0, 1):  # the pairs before and after the new piece
+                    some = row[best > 0] if shift == 0 else row[best < width - 2]
+                    left = best[some] - 1 + shift
+                    merges[some, left] = self._merge_of(rows[some, left], rows[some, left + 1])
+
+    def learn(self, chunks: set[str]) -> None:
+        """Encode the chunks that are not remembered."""
+        if len(self.remembered) > REMEMBERED:
+            self.remembered.clear()
+        new = [chunk for chunk in chunks if chunk not in self.remembered]
+        short = [chunk for chunk in new if len(chunk) <= SHORT and self.single.issuperset(chunk)]
+        if short:
+            self.remembered.update(self._encode_short(short))
+        for chunk in new:
+            if chunk not in self.remembered:
+                self.remembered[chunk] = self.encode_chunk(chunk)
+
     def encode_chunk(self, chunk: str) -> bytes:
         """Pairs of id and number of characters, as 32-bit integers."""
         found, start = [], 0
@@ -197,19 +271,40 @@ class SentencePieces:
                 found[-1] = 1
         return np.array(found, "<u4").tobytes()
 
+    def _chunked(self, text: str) -> Iterator[tuple[list[str], np.ndarray]]:
+        """As :meth:`normalized`, with each part cut into chunks."""
+        for part, places in self.normalized(text):
+            yield self.chunks.findall(part), places
+
+    def encode_texts(self, texts: Iterable[str]) -> Iterator[Iterator[tuple[np.ndarray, np.ndarray]]]:
+        """:meth:`encode_parts` of each text.  What is new in several short texts
+        is merged together."""
+        group: list[str] = []
+        size = 0
+        for text in chain(texts, [None]):
+            if group and (text is None or size + len(text) > PART_CHARS):
+                chunked = [self._chunked(t) for t in group]
+                if len(group) > 1:
+                    chunked = list(map(list, chunked))
+                    self.learn({chunk for parts in chunked for chunks, _ in parts for chunk in chunks})
+                yield from map(self._looked_up, chunked)
+                group, size = [], 0
+            if text is not None:
+                group.append(text)
+                size += len(text)
+
     def encode_parts(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids, and begin and end of each piece in the bytes of ``text``, part by
         part."""
-        for part, places in self.normalized(text):
-            chunks = self.chunks.findall(part)
+        return self._looked_up(self._chunked(text))
+
+    def _looked_up(self, chunked: Iterable[tuple[list[str], np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for chunks, places in chunked:
             known = self.remembered
             try:
                 packed = b"".join(map(known.__getitem__, chunks))
             except KeyError:
-                if len(known) > REMEMBERED:
-                    known.clear()
-                for chunk in set(chunks).difference(known):
-                    known[chunk] = self.encode_chunk(chunk)
+                self.learn(set(chunks))
                 packed = b"".join(map(known.__getitem__, chunks))
             ids, lengths = np.frombuffer(packed, "<u4").reshape(-1, 2).T
             ends = np.cumsum(lengths, dtype=np.int64)
@@ -262,7 +357,8 @@ def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(contents.value)
         for batch in batches:
-            found = [_encoded(codec, text.as_py(), with_pieces) for text in batch.column("text")]
+            texts, sizes = batch.column("text"), pc.binary_length(batch.column("text")).to_pylist()
+            found = [_encoded(codec, size, parts, with_pieces) for size, parts in zip(sizes, codec.encode_texts(text.as_py() for text in texts))]
             columns = {"id": batch.column("id")}
             for k, name in enumerate(("ids", "begins", "ends")[: 3 * with_pieces]):
                 columns[name] = pa.array([row[4][k] for row in found], pa.list_(pa.int64() if k else pa.int32()))
@@ -276,8 +372,9 @@ def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
     return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
-def _encoded(codec: SentencePieces, text: str, with_pieces: bool) -> tuple:
-    """Number of tokens, the three digests and the pieces (ids, begins, ends)."""
+def _encoded(codec: SentencePieces, size: int, parts: Iterator[tuple[np.ndarray, np.ndarray]], with_pieces: bool) -> tuple:
+    """Number of tokens, the three digests and the pieces (ids, begins, ends) of
+    a text of ``size`` bytes with these encoded parts."""
     ids_hash, spans_hash, text_hash = hashlib.sha256(), hashlib.sha256(), hashlib.sha256()
     count, pieces = 0, []
 
@@ -290,8 +387,8 @@ def _encoded(codec: SentencePieces, text: str, with_pieces: bool) -> tuple:
             pieces.append((ids.astype(np.int32), *spans.T))
 
     add(np.array([codec.begin_id]), np.array([[0, 0]]))
-    for k, (ids, spans) in enumerate(codec.encode_parts(text)):
+    for k, (ids, spans) in enumerate(parts):
         add(ids, spans)
         text_hash.update(codec.decode(ids.tolist(), from_start=k == 0).encode())
-    add(np.array([codec.end_id]), np.full((1, 2), len(text.encode())))
+    add(np.array([codec.end_id]), np.full((1, 2), size))
     return count, ids_hash.hexdigest(), spans_hash.hexdigest(), text_hash.hexdigest(), [np.concatenate(p) for p in zip(*pieces)]

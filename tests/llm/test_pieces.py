@@ -75,6 +75,21 @@ def test_long_texts_are_normalised_in_parts(monkeypatch):
     assert len(parts) > 20 and [row for ids, spans in parts for row in zip(ids.tolist(), spans.tolist())] == whole
 
 
+def test_new_words_of_several_texts_are_merged_together(monkeypatch):
+    import sentencepiece
+
+    with open(MODEL, "rb") as fh:
+        model = fh.read()
+    library, codec = sentencepiece.SentencePieceProcessor(model_proto=model), sentence_pieces.SentencePieces(model)
+    monkeypatch.setattr(codec, "merged", None)  # merges one word
+    texts = ["Un día xqzzk", "", "a", "dos  días, aaaaaaa y thonthereing", "xqzzk"] * 3
+    ids = lambda parts: [i for found, _ in parts for i in found.tolist()]
+    assert list(map(ids, codec.encode_texts(texts))) == library.encode(texts)
+    monkeypatch.setattr(sentence_pieces, "PART_CHARS", 20)
+    monkeypatch.setattr(sentence_pieces, "REMEMBERED", 2)
+    assert list(map(ids, codec.encode_texts(texts))) == library.encode(texts)
+
+
 def test_encoded_documents(spark, odd):
     import sentencepiece
 
