@@ -37,14 +37,17 @@ LEAST_FIXED = 4
 #: A short line recurs in so many times the texts that another line needs.
 SHORT_FACTOR = 4
 
-_DIGIT = re.compile(rb"[0-9]")
+_OTHERS = bytes(sorted(set(range(256)).difference(b"0123456789")))
 _FIELD = re.compile(rb"[^ ]*[0-9][^ ]*")
 _LETTER = re.compile(r"[^\W\d_]")
 
 
 def is_short(line: str, words: list[bytes]) -> bool:
     """Whether ``line``, split into ``words``, has too few different words."""
-    different = len(set(words))
+    first = words[: LETTERS_A_WORD * LEAST_WORDS]
+    different = len(set(first))
+    if len(first) < len(words):  # so many words are enough, even if each is a letter
+        return different < LEAST_WORDS and len(set(words)) < LEAST_WORDS
     if different >= LEAST_WORDS and not line.isascii() and (letters := len(UNSPACED.findall(line))):
         different = min(different, len(words) - letters + letters // LETTERS_A_WORD)
     return different < LEAST_WORDS
@@ -53,27 +56,32 @@ def is_short(line: str, words: list[bytes]) -> bool:
 def templates(line: str) -> tuple[list[int], bool]:
     """Hashes of the templates that ``line`` has, and whether it is short.
     Short lines without letters, such as brackets and numbers, have none."""
-    from xxhash import xxh64_intdigest
+    import xxhash
 
     words = split_words(line)
     if is_short(line, words):
-        return ([xxh64_intdigest(b"short " + b" ".join(words))] if _LETTER.search(line) else []), True
+        return ([xxhash.xxh64_intdigest(b"short " + b" ".join(words))] if _LETTER.search(line) else []), True
     squeezed = b" ".join(words)
     path = b"%d " % len(words)
-    if _DIGIT.search(squeezed):
+    least = max(LEAST_FIXED, len(words) / 2)
+    if squeezed.translate(None, _OTHERS):  # has digits
         exact = squeezed
-        words = _FIELD.sub(b"*", squeezed).split(b" ")
-        squeezed = b" ".join(words)
-        if len(words) - words.count(b"*") < max(LEAST_FIXED, len(words) / 2):
-            return [xxh64_intdigest(path + exact)], False
-    found = [xxh64_intdigest(path + squeezed)]
+        squeezed = _FIELD.sub(b"*", squeezed)
+        words = squeezed.split(b" ")
+        if len(words) - words.count(b"*") < least:
+            return [xxhash.xxh64_intdigest(path + exact)], False
+    found = [xxhash.xxh64_intdigest(path + squeezed)]
     rest = len(words) - LEADING
     if rest >= 2 * BLOCKS:
-        for k in range(BLOCKS):
-            start, end = LEADING + k * rest // BLOCKS, LEADING + (k + 1) * rest // BLOCKS
-            fixed = words[:start] + words[end:]
-            if len(fixed) - fixed.count(b"*") >= max(LEAST_FIXED, len(words) / 2):
-                found.append(xxh64_intdigest(path + b" ".join(words[:start]) + b" * " + b" ".join(words[end:])))
+        varying = words.count(b"*") if b"*" in squeezed else 0
+        bounds = [LEADING + k * rest // BLOCKS for k in range(BLOCKS + 1)]
+        start = len(b" ".join(words[:LEADING]))  # where the block's space lies in the line
+        for first, last in zip(bounds, bounds[1:]):
+            block = words[first:last]
+            end = start + 1 + len(b" ".join(block))
+            if len(words) - len(block) - (varying and varying - block.count(b"*")) >= least:
+                found.append(xxhash.xxh64_intdigest(path + squeezed[:start] + b" * " + squeezed[end + 1 :]))
+            start = end
     return found, False
 
 

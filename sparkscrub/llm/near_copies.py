@@ -43,31 +43,37 @@ _MASKS = _rng.integers(0, 1 << 32, (BANDS * ROWS, 1)).astype(np.uint32)
 #: Letters of scripts that put no spaces between words.
 UNSPACED = re.compile("[฀-໿က-႟ក-៿々぀-ヿ㐀-䶿一-鿿豈-﫿\U00020000-\U000323af]")
 
+# In UTF-8, each of these letters has a byte from 0xE0 on.
+_LOW = bytes(range(0xE0))
+
 
 def split_words(text: str) -> list[bytes]:
     """Words in lower case (A-Z).  In scripts without spaces between words,
     every letter is one."""
-    if not text.isascii():
-        text = UNSPACED.sub(r" \g<0> ", text)
-    return text.encode().lower().split()
+    data = text.encode()
+    if not text.isascii() and data.translate(None, _LOW):
+        data = UNSPACED.sub(r" \g<0> ", text).encode()
+    return data.lower().split()
 
 
 def signature(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the groups of minima, and the sketch; both empty for a text
     without words."""
-    from xxhash import xxh64_intdigest
+    from xxhash import xxh64_digest, xxh64_intdigest
 
     words = split_words(text)
     if not words:
         return np.empty(0, np.int64), np.empty(0, np.int32)
-    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    hashes = np.frombuffer(b"".join(map(xxh64_digest, words)), ">u8").astype(np.uint64)
     after = np.r_[hashes[1:], np.uint64(0)]
     pairs = (((hashes ^ (after >> np.uint64(7))) * np.uint64(0x9E3779B97F4A7C15) + after) >> np.uint64(32)).astype(np.uint32)
     least = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
     for k in range(0, len(pairs), PART):
         np.minimum(least, ((pairs[k : k + PART] ^ _MASKS) * _FACTORS).min(axis=1), out=least)
-    bands = [xxh64_intdigest(band.tobytes(), k) for k, band in enumerate(least.reshape(BANDS, ROWS))]
-    return np.array(bands, np.uint64).view(np.int64), np.unique(hashes.astype(np.uint32).view(np.int32))[:SKETCH]
+    packed, size = least.tobytes(), ROWS * least.itemsize
+    bands = [xxh64_intdigest(packed[k * size : (k + 1) * size], k) for k in range(BANDS)]
+    sketch = np.sort(hashes.astype(np.uint32).view(np.int32))
+    return np.array(bands, np.uint64).view(np.int64), sketch[np.append(True, sketch[1:] != sketch[:-1])][:SKETCH]
 
 
 def _signatures(docs: DataFrame, text_col: str) -> DataFrame:

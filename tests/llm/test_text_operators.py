@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkscrub.llm import bpe, chat, decontaminate, licenses, line_templates, simhash, sketch
+from sparkscrub.llm import bpe, chat, decontaminate, licenses, line_templates, near_copies, simhash, sketch
 
 WORDS = "casa perro azul norte lento mesa rojo tren luna papel sol agua fuego viento nube río".split()
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -138,6 +138,17 @@ def test_recurring_lines(spark, odd):
     assert line_templates.drop_recurring_lines(odd).count() == odd.count()
 
 
+def test_only_texts_that_may_have_unspaced_letters_are_searched_for_them(monkeypatch):
+    text = "El niño comió piñas y después durmió la siesta junto al río, ¿no?"
+    expected = text.encode().lower().split()
+    assert near_copies.split_words("Un 日本 día") == ["un".encode(), "日".encode(), "本".encode(), "día".encode()]
+    monkeypatch.setattr(near_copies, "UNSPACED", None)
+    monkeypatch.setattr(line_templates, "UNSPACED", None)
+    assert near_copies.split_words(text) == expected
+    found, short = line_templates.templates(text)
+    assert len(found) == 1 + line_templates.BLOCKS and not short
+
+
 def test_lines_shared_by_near_copies_only_stay(spark):
     # Every copy has one more word, in one of three long lines.
     lines = [prose(300 + k, 40) for k in range(3)]
